@@ -324,7 +324,7 @@ def statuses_receiver_1d(s15m: DataFrame) -> DataFrame:
 def online_receiver_1d(statuses: DataFrame) -> DataFrame:
     """Per station and day: status messages, distinct 5-minute buckets and mean delivery latency (s)."""
     rows = statuses.filter(P.station())
-    latency = (F.unix_micros("ts") - F.unix_micros("receiver_ts")) / F.lit(1e6)
+    latency = F.unix_micros("ts") - F.unix_micros("receiver_ts")
     per_5m = rows.groupBy(bucket("5 minutes").alias("b5"), "src_call").agg(
         F.count(F.lit(1)).alias("messages"),
         F.sum(latency).alias("latency_sum"),
@@ -333,7 +333,7 @@ def online_receiver_1d(statuses: DataFrame) -> DataFrame:
     return (
         per_5m.groupBy(bucket("1 day", "b5").alias("ts"), "src_call")
         .agg(F.sum("messages").alias("messages"), F.count(F.lit(1)).alias("buckets_5m"),
-             (F.sum("latency_sum") / F.sum("latency_n")).alias("latency"))
+             (F.sum("latency_sum") / F.sum("latency_n") / F.lit(1e6)).alias("latency"))
     )
 
 
