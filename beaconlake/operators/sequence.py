@@ -52,10 +52,13 @@ def neighbours(
         x = x.withColumn(f"_p{k}", F.lag("_s", k).over(local))
     for k in range(1, leads + 1):
         x = x.withColumn(f"_n{k}", F.lead("_s", k).over(local))
+    # Rows within `reach` of either chunk end are context for the neighbouring chunks.
+    reach = max(lags, leads)
+    at_edge = (F.col("_rn") <= reach) | (F.col("_rn") > F.col("_cnt") - reach)
     at_start = F.col("_rn") <= lags
     at_end = F.col("_rn") > F.col("_cnt") - leads
-    interior = x.filter(~(at_start | at_end))
-    edge = x.filter(at_start | at_end)
+    interior = x.filter(~at_edge)
+    edge = x.filter(at_edge)
     stitched = Window.partitionBy(*key).orderBy(F.col(CHUNK).asc(), *_ordered(order))
     for k in range(1, lags + 1):
         edge = edge.withColumn(f"_p{k}", F.when(at_start, F.lag("_s", k).over(stitched)).otherwise(F.col(f"_p{k}")))
