@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings a job needs for correct results (UTC calendar) and for runtime
@@ -49,3 +52,17 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one job run, inside the shared checkpoint folder of the session.
+
+    Where ``spark.checkpoint.dir`` is unset and Spark runs locally (tests, a
+    laptop), a new temporary folder is made and registered as checkpoint folder.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
+        base = checkpoint_dir(spark, tempfile.mkdtemp(prefix="beaconlake-"))
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
