@@ -65,10 +65,21 @@ def read_messages(spark: SparkSession, path: str, kind: str, streaming: bool = F
         reader = spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        if _is_file(spark, path):
+            # A file source watches a folder: watch the file's folder for exactly this name.
+            parent, name = path.rstrip("/").rsplit("/", 1)
+            return reader.option("basePath", parent).parquet(f"{parent}/{name[:-1]}[{name[-1]}]")
         return reader.parquet(path)
     return spark.read.schema(schema).parquet(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def violation(kind: str):
     """Column naming the first NULL required field of a row (NULL for valid rows)."""
     checks = [F.when(F.col(c).isNull(), F.lit(f"NULL value in required column {c}")) for c in REQUIRED[kind]]
