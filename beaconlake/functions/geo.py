@@ -1,8 +1,9 @@
-"""Geometry on ``struct<lon, lat>`` points, as JVM-side column expressions.
+"""Geometry on ``struct<lon, lat>`` points, as JVM-side expressions.
 
 Positions are WGS 84 degrees. "Planar" measures work in raw degrees (the
 nearest-airport metric); great-circle distances use a sphere of radius
-``EARTH_RADIUS_M``.
+``EARTH_RADIUS_M``. The ``*_sql`` builders return SQL text over the given
+column expressions, so a whole formula reaches the JVM as one expression.
 """
 
 from __future__ import annotations
@@ -15,27 +16,30 @@ EARTH_RADIUS_M = 6371008.77
 FEET_TO_METRES = 0.3048
 
 
-def point(lon: Column | str, lat: Column | str) -> Column:
-    return F.struct(F.col(lon).alias("lon") if isinstance(lon, str) else lon.alias("lon"),
-                    F.col(lat).alias("lat") if isinstance(lat, str) else lat.alias("lat"))
-
-
-def great_circle_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
+def great_circle_sql(lon1: str, lat1: str, lon2: str, lat2: str) -> str:
     """Haversine distance in metres."""
-    p1, p2 = F.radians(lat1), F.radians(lat2)
-    dphi = p2 - p1
-    dlmb = F.radians(lon2) - F.radians(lon1)
-    a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
+    return (f"(2 * {EARTH_RADIUS_M} * asin(sqrt(least(1D, pow(sin(radians(({lat2}) - ({lat1})) / 2), 2)"
+            f" + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians(({lon2}) - ({lon1})) / 2), 2)))))")
 
 
-def planar_distance(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
+def planar_sql(lon1: str, lat1: str, lon2: str, lat2: str) -> str:
     """Euclidean distance in degrees, the metric of the nearest-airport search."""
-    return F.sqrt(F.pow(lon2 - lon1, 2) + F.pow(lat2 - lat1, 2))
+    return f"sqrt(pow(({lon2}) - ({lon1}), 2) + pow(({lat2}) - ({lat1}), 2))"
 
 
-def planar_azimuth(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
+def azimuth_sql(lon1: str, lat1: str, lon2: str, lat2: str) -> str:
     """Degrees clockwise from north, from point 1 to point 2, in [0, 360); NULL for equal points."""
-    dx, dy = lon2 - lon1, lat2 - lat1
-    angle = F.pmod(F.degrees(F.atan2(dx, dy)), F.lit(360.0))
-    return F.when((dx == 0) & (dy == 0), F.lit(None).cast("double")).otherwise(angle)
+    dx, dy = f"(({lon2}) - ({lon1}))", f"(({lat2}) - ({lat1}))"
+    return f"CASE WHEN {dx} = 0 AND {dy} = 0 THEN NULL ELSE pmod(degrees(atan2({dx}, {dy})), 360D) END"
+
+
+def great_circle_m(lon1: str, lat1: str, lon2: str, lat2: str) -> Column:
+    return F.expr(great_circle_sql(lon1, lat1, lon2, lat2))
+
+
+def planar_distance(lon1: str, lat1: str, lon2: str, lat2: str) -> Column:
+    return F.expr(planar_sql(lon1, lat1, lon2, lat2))
+
+
+def planar_azimuth(lon1: str, lat1: str, lon2: str, lat2: str) -> Column:
+    return F.expr(azimuth_sql(lon1, lat1, lon2, lat2))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beaconlake.functions import predicates as P
-from beaconlake.functions.geo import FEET_TO_METRES, great_circle_m
+from beaconlake.functions.geo import FEET_TO_METRES, great_circle_sql
 from beaconlake.operators.sequence import neighbours, running_index
 from beaconlake.operators.spatial import nearest_airport
 
@@ -49,10 +49,28 @@ def best_reception(positions: DataFrame, condition: Column | None = None) -> Dat
     )
 
 
-def _linked(a: Column, b: Column) -> Column:
-    gap = F.unix_micros(b["receiver_ts"]) - F.unix_micros(a["receiver_ts"])
-    near = great_circle_m(a["lon"], a["lat"], b["lon"], b["lat"]) < F.lit(LINK_METRES)
-    return F.coalesce(a.isNotNull() & b.isNotNull() & (gap < F.lit(LINK_SECONDS * 1_000_000)) & near, F.lit(False))
+def _linked_sql(a: str, b: str) -> str:
+    """Two fixes (structs with receiver_ts, lon, lat) are under LINK_SECONDS and LINK_METRES apart."""
+    gap = f"unix_micros({b}.receiver_ts) - unix_micros({a}.receiver_ts)"
+    near = great_circle_sql(f"{a}.lon", f"{a}.lat", f"{b}.lon", f"{b}.lat")
+    return (f"coalesce({a} IS NOT NULL AND {b} IS NOT NULL AND {gap} < {LINK_SECONDS * 1_000_000}"
+            f" AND {near} < {LINK_METRES}, false)")
+
+
+def _event_sql(up: float, down: float) -> str:
+    """The graded event code of fix ``_c`` from its neighbours ``_p2, _p1, _n1, _n2``."""
+    l1, l2, l3, l4 = (_linked_sql("_p2", "_p1"), _linked_sql("_p1", "_c"), _linked_sql("_c", "_n1"),
+                      _linked_sql("_n1", "_n2"))
+
+    def graded(before: list[str], after: list[str], takeoff: int) -> str:
+        rise = " AND ".join([f"{s}.speed < {up}" for s in before] + [f"{s}.speed > {up}" for s in after])
+        fall = " AND ".join([f"{s}.speed > {down}" for s in before] + [f"{s}.speed < {down}" for s in after])
+        return f"CASE WHEN {rise} THEN {takeoff} WHEN {fall} THEN {takeoff + 1} END"
+
+    return (f"CAST(CASE WHEN {l1} AND {l2} AND {l3} AND {l4} THEN {graded(['_p2', '_p1'], ['_c', '_n1', '_n2'], 6)}"
+            f" WHEN {l1} AND {l2} AND {l3} THEN {graded(['_p2', '_p1'], ['_c', '_n1'], 4)}"
+            f" WHEN {l1} AND {l2} THEN {graded(['_p2', '_p1'], ['_c'], 2)}"
+            f" WHEN {l2} THEN {graded(['_p1'], ['_c'], 0)} END AS SMALLINT)")
 
 
 def detect_takeoffs(positions: DataFrame, lo=None, hi=None, takeoff_kmh: float = TAKEOFF_KMH,
@@ -73,46 +91,21 @@ def detect_takeoffs(positions: DataFrame, lo=None, hi=None, takeoff_kmh: float =
     fixes = best_reception(positions, cond).select("src_call", "receiver_ts", "course", "speed", "altitude", "lon", "lat")
     fixes = neighbours(fixes, ["src_call"], ["receiver_ts"], ["receiver_ts", "speed", "lon", "lat"],
                        lags=2, leads=2, chunk_seconds=chunk_seconds)
-    pp, p, n, nn = F.col("_p2"), F.col("_p1"), F.col("_n1"), F.col("_n2")
-    c = F.struct("receiver_ts", "speed", "lon", "lat")
-    up, down = takeoff_kmh / KNOT_KMH, landing_kmh / KNOT_KMH
-    l1, l2, l3, l4 = _linked(pp, p), _linked(p, c), _linked(c, n), _linked(n, nn)
-
-    def graded(before: list[Column], after: list[Column], takeoff: int) -> Column:
-        rise = F.lit(True)
-        fall = F.lit(True)
-        for s in before:
-            rise = rise & (s["speed"] < up)
-            fall = fall & (s["speed"] > down)
-        for s in after:
-            rise = rise & (s["speed"] > up)
-            fall = fall & (s["speed"] < down)
-        return F.when(rise, F.lit(takeoff)).when(fall, F.lit(takeoff + 1))
-
-    event = (
-        F.when(l1 & l2 & l3 & l4, graded([pp, p], [c, n, nn], 6))
-        .when(l1 & l2 & l3, graded([pp, p], [c, n], 4))
-        .when(l1 & l2, graded([pp, p], [c], 2))
-        .when(l2, graded([p], [c], 0))
-    ).cast("smallint")
-    return (
-        fixes.withColumn("event", event)
-        .filter(F.col("event").isNotNull())
-        .select("src_call", "receiver_ts", "course", "altitude", "lon", "lat", "event")
-    )
+    event = _event_sql(takeoff_kmh / KNOT_KMH, landing_kmh / KNOT_KMH)
+    fixes = fixes.withColumn("_c", F.expr("named_struct('receiver_ts', receiver_ts, 'speed', speed, 'lon', lon, "
+                                          "'lat', lat)"))
+    return fixes.selectExpr("src_call", "receiver_ts", "course", "altitude", "lon", "lat", f"{event} AS event") \
+        .filter("event IS NOT NULL")
 
 
 def match_takeoffs(events: DataFrame, airports: DataFrame) -> DataFrame:
     """Locates events at their nearest airport (planar), kept only within the altitude band and
     ``AIRPORT_RADIUS_M``; only the nearest airport is tried."""
     near = nearest_airport(events, airports)
-    alt_m = F.col("altitude") * F.lit(FEET_TO_METRES)
-    return (
-        events.join(near, ["lon", "lat"])
-        .filter(alt_m.between(F.col("airport_altitude") - AIRPORT_BELOW_M, F.col("airport_altitude") + AIRPORT_ABOVE_M)
-                & (F.col("distance") < F.lit(AIRPORT_RADIUS_M)))
-        .select("src_call", "receiver_ts", "course", "event", "airport_name", "airport_iso2")
-    )
+    keep = (f"altitude * {FEET_TO_METRES} BETWEEN airport_altitude - {AIRPORT_BELOW_M} "
+            f"AND airport_altitude + {AIRPORT_ABOVE_M} AND distance < {AIRPORT_RADIUS_M}")
+    return (events.join(near, ["lon", "lat"]).filter(keep)
+            .selectExpr("src_call", "receiver_ts", "course", "event", "airport_name", "airport_iso2"))
 
 
 def _hh_mm(minutes: Column) -> Column:

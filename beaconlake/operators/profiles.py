@@ -18,6 +18,13 @@ from beaconlake.operators.spatial import nearest_airport
 NEAR_AIRPORT_M = 2500.0
 
 
+def _iso(value) -> str:
+    """A timestamp literal's text (UTC)."""
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return str(value)
+
+
 def _ts(value) -> Column:
     return F.lit(value).cast("timestamp") if not isinstance(value, Column) else value
 
@@ -175,9 +182,8 @@ def sender_profile(senders: DataFrame, joined_registry: DataFrame, aircraft: Dat
                                  F.col("normalized_quality_max").alias("records_normalized_quality_max")),
                  "src_call", "left")
            .join(near, ["lon", "lat"], "left"))
-    ident = registry.resolve_identity(out).drop("address")
-    as_of_date = F.to_date(_ts(as_of))
-    return out.join(ident, "src_call").select(
+    as_of_date = f"to_date(TIMESTAMP '{_iso(as_of)}')"
+    return out.selectExpr(
         "src_call", "ts_first", "ts_last", "lon", "lat", "altitude", "address_type", "aircraft_type", "is_stealth",
         "is_notrack", "address", "software_version", "hardware_version", "original_addresses",
         "ddb_address_type", "ddb_model", "ddb_model_type", "ddb_registration", "ddb_cn", "ddb_is_notrack",
@@ -185,15 +191,15 @@ def sender_profile(senders: DataFrame, joined_registry: DataFrame, aircraft: Dat
         "registration_description", "registration_aircraft_types", "icao24bit_iso2", "ddb_aircraft_types",
         "check_registration_valid", "check_registration_icao24bit_iso2", "check_ddb_registration_aircraft_type",
         "flarm_hardware_devtype", "flarm_hardware_manufacturer", "flarm_hardware_model", "flarm_expiry_date",
-        "airport_name", "airport_code", "airport_iso2", L.flag(F.col("airport_iso2")).alias("airport_flag"),
+        "airport_name", "airport_code", "airport_iso2", f"{L.flag_sql('airport_iso2')} AS airport_flag",
         "airport_distance", "airport_radial", "takeoff_airport_name", "takeoff_airport_iso2",
         "opensky_registration", "opensky_manufacturer", "opensky_model", "weglide_registration", "weglide_cn",
         "weglide_model", "weglide_until", "weglide_pilot", "flarmnet_registration", "flarmnet_cn", "flarmnet_model",
         "flarmnet_radio", "records_distance_min", "records_distance_max", "records_normalized_quality_min",
-        "records_normalized_quality_max", L.flag(F.col("icao24bit_iso2")).alias("icao24bit_flag"),
-        "iso2", "flag", "registration", "cn", "model",
-        *registry.sender_verdicts(as_of_date),
-        registry.privacy_class().alias("privacy"),
+        "records_normalized_quality_max", f"{L.flag_sql('icao24bit_iso2')} AS icao24bit_flag",
+        *registry.IDENTITY_SQL,
+        *registry.sender_verdicts_sql(as_of_date),
+        f"{registry.PRIVACY_SQL} AS privacy",
     )
 
 
@@ -230,5 +236,4 @@ def receiver_profile(receivers: DataFrame, countries: DataFrame, week: DataFrame
     has_beacon = F.col("_s").isNotNull()
     setup = [F.when(has_beacon, F.col("_s")[c]).otherwise(F.col(f"_static_{c}")).alias(c) for c in SETUP_FIELDS]
     keep = [c for c in out.columns if not c.startswith("_")]
-    return out.select(*keep, *setup, *[F.col("_s")[c].alias(c) for c in SETUP_EXTRA],
-                      L.flag(F.col("iso_a2_eh")).alias("flag"))
+    return out.select(*keep, *setup, *[F.col("_s")[c].alias(c) for c in SETUP_EXTRA], L.flag("iso_a2_eh").alias("flag"))

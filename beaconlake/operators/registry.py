@@ -36,19 +36,26 @@ def _rules_indexed(rules: DataFrame) -> list[tuple[int, str]]:
     return sorted(enumerate(sorted(r["regex"] for r in rows if r["regex"] is not None)))
 
 
+def _literal(text: str) -> str:
+    """A raw SQL string literal (backslashes kept as written)."""
+    if "'" in text:
+        raise ValueError(f"registration pattern with a quote: {text!r}")
+    return f"r'{text}'"
+
+
 def match_registration_rule(devices: DataFrame, rules: DataFrame, col: str = "registration") -> DataFrame:
     """Left join of devices to every rule whose pattern matches the whole registration
-    (case-sensitive, untrimmed). Adds registration_iso2, registration_regex and
-    registration_aircraft_types; a device matching two rules gives two rows."""
+    (case-sensitive, untrimmed). Adds registration_iso2, registration_regex,
+    registration_aircraft_types and registration_description; a device matching two rules
+    gives two rows."""
     patterns = _rules_indexed(rules)
-    hits = F.array_compact(F.array(*[
-        F.when(F.col(col).rlike(f"^(?:{p})$"), F.lit(i)) for i, p in patterns])) if patterns else F.array()
-    indexed = devices.withColumn("_rule", F.explode_outer(F.when(F.col(col).isNotNull(), hits)))
+    tests = ", ".join(f"CASE WHEN {col} RLIKE {_literal('^(?:' + p + ')$')} THEN {i} END" for i, p in patterns)
+    hits = f"CASE WHEN {col} IS NOT NULL THEN array_compact(array({tests})) END" if patterns else "CAST(NULL AS ARRAY<INT>)"
+    indexed = devices.selectExpr("*", f"explode_outer({hits}) AS _rule")
     lookup = rules.sparkSession.createDataFrame([(i, p) for i, p in patterns], "_rule int, _regex string")
-    rule_rows = rules.join(lookup, rules["regex"] == lookup["_regex"]).select(
-        "_rule", F.col("iso2").alias("registration_iso2"), F.col("regex").alias("registration_regex"),
-        F.col("aircraft_types").alias("registration_aircraft_types"),
-        F.col("description").alias("registration_description"))
+    rule_rows = rules.join(lookup, rules["regex"] == lookup["_regex"]).selectExpr(
+        "_rule", "iso2 AS registration_iso2", "regex AS registration_regex",
+        "aircraft_types AS registration_aircraft_types", "description AS registration_description")
     return indexed.join(F.broadcast(rule_rows), "_rule", "left").drop("_rule")
 
 
@@ -89,18 +96,16 @@ def ddb_aircraft_types(model_type: str = "model_type", model: str = "model") ->
     )
 
 
-def _verdicts() -> list[Column]:
-    reg = F.col("registration")
-    valid = (F.when(reg.isNotNull() & ~reg.rlike(REGISTRATION_SHAPE), F.lit("ERROR"))
-             .when(F.col("registration_regex").isNull(), F.lit("WARNING")).otherwise(F.lit("OK")))
-    iso = (F.when(F.col("registration_iso2").isNull() | F.col("icao24bit_iso2").isNull(), F.lit(""))
-           .when(F.col("registration_iso2") == F.col("icao24bit_iso2"), F.lit("OK")).otherwise(F.lit("ERROR")))
-    rule_types = F.col("registration_aircraft_types").cast("array<int>")
-    types = (F.when(F.col("ddb_aircraft_types").isNull() | rule_types.isNull(), F.lit(""))
-             .when(F.arrays_overlap(F.col("ddb_aircraft_types"), rule_types), F.lit("OK"))
-             .when(rule_types == F.array(F.lit(0)), F.lit("GENERIC")).otherwise(F.lit("ERROR")))
-    return [valid.alias("check_registration_valid"), iso.alias("check_registration_icao24bit_iso2"),
-            types.alias("check_ddb_registration_aircraft_type")]
+VERDICTS_SQL = [
+    f"""CASE WHEN registration IS NOT NULL AND NOT registration RLIKE '{REGISTRATION_SHAPE}' THEN 'ERROR'
+        WHEN registration_regex IS NULL THEN 'WARNING' ELSE 'OK' END AS check_registration_valid""",
+    """CASE WHEN registration_iso2 IS NULL OR icao24bit_iso2 IS NULL THEN ''
+        WHEN registration_iso2 = icao24bit_iso2 THEN 'OK' ELSE 'ERROR' END AS check_registration_icao24bit_iso2""",
+    """CASE WHEN ddb_aircraft_types IS NULL OR registration_aircraft_types IS NULL THEN ''
+        WHEN arrays_overlap(ddb_aircraft_types, CAST(registration_aircraft_types AS ARRAY<INT>)) THEN 'OK'
+        WHEN CAST(registration_aircraft_types AS ARRAY<INT>) = array(0) THEN 'GENERIC'
+        ELSE 'ERROR' END AS check_ddb_registration_aircraft_type""",
+]
 
 
 DEVICE_COLUMNS = ["address", "address_type", "model", "model_type", "registration", "cn", "is_notrack", "is_noident"]
@@ -114,14 +119,14 @@ def device_registry_joined(devices: DataFrame, rules: DataFrame, blocks: DataFra
     base = devices.select(*DEVICE_COLUMNS).join(shared, "registration", "left")
     base = match_address_block(match_registration_rule(base, rules), blocks)
     base = base.withColumn("ddb_aircraft_types", ddb_aircraft_types())
-    return base.select(*DEVICE_COLUMNS, "registration_addresses", "registration_iso2", "registration_aircraft_types",
-                       "icao24bit_iso2", "ddb_aircraft_types", *_verdicts(), "registration_regex",
-                       "registration_description")
+    return base.selectExpr(*DEVICE_COLUMNS, "registration_addresses", "registration_iso2",
+                           "registration_aircraft_types", "icao24bit_iso2", "ddb_aircraft_types", *VERDICTS_SQL,
+                           "registration_regex", "registration_description")
 
 
 def check_registry(joined: DataFrame) -> DataFrame:
-    return joined.select("address", "registration_iso2", "icao24bit_iso2", "check_registration_valid",
-                         "check_registration_icao24bit_iso2", "check_ddb_registration_aircraft_type")
+    return joined.selectExpr("address", "registration_iso2", "icao24bit_iso2", "check_registration_valid",
+                             "check_registration_icao24bit_iso2", "check_ddb_registration_aircraft_type")
 
 
 def all_registrations(devices: DataFrame, aircraft: DataFrame, pilots: DataFrame, hexfile: DataFrame) -> DataFrame:
@@ -141,123 +146,102 @@ def label_devices(senders: DataFrame, blocks: DataFrame) -> DataFrame:
     """Hex address, address-type and aircraft-type labels and the address block's flag."""
     located = match_address_block(senders.select("src_call", "address", "address_type", "aircraft_type"), blocks)
     # Blocks do not overlap, so at most one matches; keep the smallest lower limit to be safe.
-    one = located.groupBy("src_call").agg(
-        F.min_by(F.struct("address", "address_type", "aircraft_type", "icao24bit_iso2"),
-                 F.col("icao24bit_lower_limit")).alias("_r"))
-    r = F.col("_r")
-    return one.select("src_call",
-                      F.when(r["address"].isNotNull(), F.lpad(F.upper(F.hex(r["address"].cast("bigint"))), 6, "0"))
-                      .alias("address_hex"),
-                      _label_address_type(r["address_type"]).alias("address_type_label"),
-                      _label_aircraft_type(r["aircraft_type"]).alias("aircraft_type_label"),
-                      L.flag(r["icao24bit_iso2"]).alias("flag"))
-
-
-def _label_address_type(c: Column) -> Column:
-    return F.when(c == 1, "ICAO").when(c == 2, "FLARM").when(c == 3, "OGN").otherwise("?")
-
+    one = located.groupBy("src_call").agg(F.expr(
+        "min_by(named_struct('address', address, 'address_type', address_type, 'aircraft_type', aircraft_type, "
+        "'iso2', icao24bit_iso2), icao24bit_lower_limit) AS _r"))
+    return one.selectExpr("src_call", f"{L.address_hex_sql('_r.address')} AS address_hex",
+                          f"{L.address_type_sql('_r.address_type')} AS address_type_label",
+                          f"{L.aircraft_type_sql('_r.aircraft_type')} AS aircraft_type_label",
+                          f"{L.flag_sql('_r.iso2')} AS flag")
 
-def _label_aircraft_type(c: Column) -> Column:
-    names = F.array(*[F.lit(n) for n in L.AIRCRAFT_TYPE_NAMES])
-    return F.when(c.cast("int").between(1, 15), F.element_at(names, c.cast("int"))).otherwise(F.lit("???"))
 
-
-def _present(c: Column) -> Column:
-    return c.isNotNull() & (c != "")
-
-
-def _first_present(*cols: Column) -> Column:
-    out = None
-    for c in cols:
-        out = F.when(_present(c), c) if out is None else out.when(_present(c), c)
-    return out.otherwise(F.lit(""))
+def _first_present_sql(*cols: str) -> str:
+    cases = " ".join(f"WHEN {c} IS NOT NULL AND {c} != '' THEN {c}" for c in cols)
+    return f"CASE {cases} ELSE '' END"
 
 
 def with_registries(senders: DataFrame, joined: DataFrame, aircraft: DataFrame, pilots: DataFrame,
                     hexfile: DataFrame) -> DataFrame:
     """Senders left-joined on address to the four registries (at most one row each), with prefixed columns."""
-    dj = joined.select([F.col(c).alias(f"ddb_{c}") if c in DEVICE_COLUMNS else F.col(c) for c in joined.columns])
-    hx = hexfile.groupBy("address").agg(F.min(F.struct("registration", "cn", "model", "radio", "owner", "airport"))
-                                        .alias("_f")).select("address", "_f.*")
-    out = (
+    dj = joined.selectExpr(*[f"{c} AS ddb_{c}" if c in DEVICE_COLUMNS else c for c in joined.columns])
+    hx = hexfile.groupBy("address").agg(F.expr(
+        "min(named_struct('registration', registration, 'cn', cn, 'model', model, 'radio', radio)) AS _f"))
+    return (
         senders.join(dj, senders["address"] == dj["ddb_address"], "left")
-        .join(aircraft.select("address", *[F.col(c).alias(f"opensky_{c}") for c in ("registration", "manufacturer",
-                                                                                   "model")]), "address", "left")
-        .join(pilots.select("address", *[F.col(c).alias(f"weglide_{c}") for c in ("registration", "cn", "model",
-                                                                                 "until", "pilot")]), "address", "left")
-        .join(hx.select("address", *[F.col(c).alias(f"flarmnet_{c}") for c in ("registration", "cn", "model",
-                                                                              "radio")]), "address", "left")
+        .join(aircraft.selectExpr("address", "registration AS opensky_registration",
+                                  "manufacturer AS opensky_manufacturer", "model AS opensky_model"), "address", "left")
+        .join(pilots.selectExpr("address", "registration AS weglide_registration", "cn AS weglide_cn",
+                                "model AS weglide_model", "until AS weglide_until", "pilot AS weglide_pilot"),
+              "address", "left")
+        .join(hx.selectExpr("address", "_f.registration AS flarmnet_registration", "_f.cn AS flarmnet_cn",
+                            "_f.model AS flarmnet_model", "_f.radio AS flarmnet_radio"), "address", "left")
     )
-    return out
+
+
+IDENTITY_SQL = [
+    f"{_first_present_sql('ddb_registration', 'opensky_registration', 'weglide_registration', 'flarmnet_registration')}"
+    " AS registration",
+    f"{_first_present_sql('ddb_cn', 'weglide_cn', 'flarmnet_cn')} AS cn",
+    f"{_first_present_sql('ddb_model', 'opensky_model', 'weglide_model', 'flarmnet_model')} AS model",
+    "coalesce(registration_iso2, icao24bit_iso2, '') AS iso2",
+    L.flag_sql("coalesce(registration_iso2, icao24bit_iso2, '')") + " AS flag",
+]
 
 
 def resolve_identity(enriched: DataFrame) -> DataFrame:
     """Registration, cn and model from the registries in priority order; country from rule, else block."""
-    iso2 = F.coalesce(F.col("registration_iso2"), F.col("icao24bit_iso2"), F.lit(""))
-    return enriched.select(
-        "src_call", "address",
-        _first_present(F.col("ddb_registration"), F.col("opensky_registration"), F.col("weglide_registration"),
-                       F.col("flarmnet_registration")).alias("registration"),
-        _first_present(F.col("ddb_cn"), F.col("weglide_cn"), F.col("flarmnet_cn")).alias("cn"),
-        _first_present(F.col("ddb_model"), F.col("opensky_model"), F.col("weglide_model"),
-                       F.col("flarmnet_model")).alias("model"),
-        iso2.alias("iso2"),
-        L.flag(iso2).alias("flag"),
-    )
+    return enriched.selectExpr("src_call", "address", *IDENTITY_SQL)
+
+
+PRIVACY_SQL = f"""CASE WHEN coalesce(is_stealth, false) THEN 'FLARM:STEALTH'
+    WHEN coalesce(is_notrack, false) THEN 'FLARM:NOTRACK'
+    WHEN ddb_is_noident IS NULL THEN 'DDB:UNKNOWN'
+    WHEN ddb_is_noident THEN 'DDB:NOIDENT'
+    WHEN ddb_is_notrack THEN 'DDB:NOTRACK'
+    WHEN ddb_registration RLIKE '{MASKED_REGISTRATION}' OR startswith(ddb_registration, 'X-') THEN 'REG:NOIDENT'
+    WHEN ddb_registration IS NULL AND ddb_model_type IN (1, 2, 3, 4) THEN 'REG:NOIDENT'
+    ELSE 'OK' END"""
 
 
 def privacy_class() -> Column:
-    reg = F.col("ddb_registration")
-    return (
-        F.when(F.coalesce(F.col("is_stealth"), F.lit(False)), F.lit("FLARM:STEALTH"))
-        .when(F.coalesce(F.col("is_notrack"), F.lit(False)), F.lit("FLARM:NOTRACK"))
-        .when(F.col("ddb_is_noident").isNull(), F.lit("DDB:UNKNOWN"))
-        .when(F.col("ddb_is_noident"), F.lit("DDB:NOIDENT"))
-        .when(F.col("ddb_is_notrack"), F.lit("DDB:NOTRACK"))
-        .when(reg.rlike(MASKED_REGISTRATION) | reg.startswith("X-"), F.lit("REG:NOIDENT"))
-        .when(reg.isNull() & F.col("ddb_model_type").isin(1, 2, 3, 4), F.lit("REG:NOIDENT"))
-        .otherwise(F.lit("OK"))
-    )
+    return F.expr(PRIVACY_SQL)
 
 
 def classify_privacy(senders: DataFrame, devices: DataFrame) -> DataFrame:
     """Privacy class per sender, first match wins (see :func:`privacy_class`)."""
-    dd = devices.select([F.col(c).alias(f"ddb_{c}") for c in DEVICE_COLUMNS])
+    dd = devices.selectExpr(*[f"{c} AS ddb_{c}" for c in DEVICE_COLUMNS])
     return (senders.join(dd, senders["address"] == dd["ddb_address"], "left")
-            .select("src_call", "address", privacy_class().alias("privacy")))
+            .selectExpr("src_call", "address", f"{PRIVACY_SQL} AS privacy"))
 
 
-def _agreement(other: str) -> Column:
-    o, d = F.col(other), F.col("ddb_registration")
-    return (F.when(~_present(o), F.lit("")).when(~_present(d), F.lit("WARNING"))
-            .when(d == o, F.lit("OK")).otherwise(F.lit("ERROR")))
+def _agreement_sql(other: str) -> str:
+    return (f"CASE WHEN {other} IS NULL OR {other} = '' THEN '' "
+            f"WHEN ddb_registration IS NULL OR ddb_registration = '' THEN 'WARNING' "
+            f"WHEN ddb_registration = {other} THEN 'OK' ELSE 'ERROR' END")
 
 
-def sender_verdicts(as_of_date: Column) -> list[Column]:
-    """The ten plausibility verdicts of a sender joined to registries, firmware and duplicates."""
-    at = F.col("aircraft_type")
+def _types_check_sql(arr: str) -> str:
+    a = f"CAST({arr} AS ARRAY<INT>)"
+    return (f"CASE WHEN aircraft_type IS NULL OR {arr} IS NULL THEN '' "
+            f"WHEN array_contains({a}, CAST(aircraft_type AS INT)) THEN 'OK' "
+            f"WHEN {a} = array(0) THEN 'GENERIC' ELSE 'ERROR' END")
 
-    def types_check(arr: Column) -> Column:
-        arr = arr.cast("array<int>")
-        return (F.when(at.isNull() | arr.isNull(), F.lit("")).when(F.array_contains(arr, at.cast("int")), F.lit("OK"))
-                .when(arr == F.array(F.lit(0)), F.lit("GENERIC")).otherwise(F.lit("ERROR")))
 
-    days_left = F.datediff(F.col("flarm_expiry_date"), as_of_date)
+def sender_verdicts_sql(as_of_date: str) -> list[str]:
+    """The ten plausibility verdicts of a sender joined to registries, firmware and duplicates."""
+    days_left = f"datediff(flarm_expiry_date, {as_of_date})"
     return [
-        types_check(F.col("ddb_aircraft_types")).alias("check_sender_ddb_aircraft_type"),
-        types_check(F.col("registration_aircraft_types")).alias("check_sender_registration_aircraft_type"),
-        (F.when(F.col("address_type").isNull(), F.lit("")).when(F.col("ddb_address_type").isNull(), F.lit("UNKNOWN"))
-         .when(F.col("address_type") != F.col("ddb_address_type"), F.lit("ERROR")).otherwise(F.lit("OK")))
-        .alias("check_sender_ddb_address_type"),
-        F.when(F.col("_duplicate"), F.lit("ERROR")).otherwise(F.lit("OK")).alias("check_sender_duplicate"),
-        (F.when(F.col("software_version").isNull(), F.lit(""))
-         .when(F.col("flarm_expiry_date").isNull(), F.lit("ERROR")).otherwise(F.lit("OK")))
-        .alias("check_sender_software_version_plausible"),
-        (F.when(F.col("flarm_expiry_date").isNull(), F.lit("")).when(days_left > 90, F.lit("OK"))
-         .when(days_left > 1, F.lit("WARNING")).otherwise(F.lit("ERROR"))).alias("check_sender_expiry_date"),
-        F.when(F.size(F.col("registration_addresses")) == 1, F.lit("OK")).otherwise(F.lit("ERROR"))
-        .alias("check_ddb_registration"),
-        _agreement("opensky_registration").alias("check_ddb_opensky_registration"),
-        _agreement("weglide_registration").alias("check_ddb_weglide_registration"),
-        _agreement("flarmnet_registration").alias("check_ddb_flarmnet_registration"),
+        f"{_types_check_sql('ddb_aircraft_types')} AS check_sender_ddb_aircraft_type",
+        f"{_types_check_sql('registration_aircraft_types')} AS check_sender_registration_aircraft_type",
+        "CASE WHEN address_type IS NULL THEN '' WHEN ddb_address_type IS NULL THEN 'UNKNOWN' "
+        "WHEN address_type != ddb_address_type THEN 'ERROR' ELSE 'OK' END AS check_sender_ddb_address_type",
+        "CASE WHEN _duplicate THEN 'ERROR' ELSE 'OK' END AS check_sender_duplicate",
+        "CASE WHEN software_version IS NULL THEN '' WHEN flarm_expiry_date IS NULL THEN 'ERROR' ELSE 'OK' END"
+        " AS check_sender_software_version_plausible",
+        f"CASE WHEN flarm_expiry_date IS NULL THEN '' WHEN {days_left} > 90 THEN 'OK' WHEN {days_left} > 1 "
+        "THEN 'WARNING' ELSE 'ERROR' END AS check_sender_expiry_date",
+        "CASE WHEN size(registration_addresses) = 1 THEN 'OK' ELSE 'ERROR' END AS check_ddb_registration",
+        f"{_agreement_sql('opensky_registration')} AS check_ddb_opensky_registration",
+        f"{_agreement_sql('weglide_registration')} AS check_ddb_weglide_registration",
+        f"{_agreement_sql('flarmnet_registration')} AS check_ddb_flarmnet_registration",
     ]

@@ -23,26 +23,30 @@ POSITION_KEYS = ["src_call", "dst_call", "receiver", "original_address", "plausi
 
 def bucket(width: str, col: str = "ts") -> Column:
     """Start of the tumbling UTC window of ``width`` holding ``col``."""
-    return F.window(col, width).start
+    return F.expr(f"window({col}, '{width}').start")
 
 
-def last(value: str | Column, order: str | Column = "ts") -> Column:
+def last(value: str, order: str = "ts") -> Column:
     """Value at the greatest ``order`` (NULL values included)."""
-    return F.max_by(value, order)
+    return F.expr(f"max_by({value}, {order})")
 
 
-def first(value: str | Column, order: str | Column = "ts") -> Column:
-    return F.min_by(value, order)
+def first(value: str, order: str = "ts") -> Column:
+    return F.expr(f"min_by({value}, {order})")
 
 
-def last_where(value: str | Column, cond: Column, order: str = "ts") -> Column:
-    """Value at the greatest ``order`` among rows where ``cond`` holds."""
-    return F.max_by(value, F.when(cond, F.col(order)))
+def last_where(value: str, cond: str, order: str = "ts") -> Column:
+    """Value at the greatest ``order`` among rows where the SQL condition ``cond`` holds."""
+    return F.expr(f"max_by({value}, CASE WHEN {cond} THEN {order} END)")
 
 
 def last_known(value: str, order: str = "ts") -> Column:
     """The latest non-NULL value."""
-    return F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order)))
+    return last_where(value, f"{value} IS NOT NULL", order)
+
+
+def agg(expr: str) -> Column:
+    return F.expr(expr)
 
 
 # --------------------------------------------------------------------------------------
@@ -51,21 +55,21 @@ def last_known(value: str, order: str = "ts") -> Column:
 
 def base_position_rows(positions: DataFrame) -> DataFrame:
     """Rows of the base rollup: stable sender fixes with an address, and station beacons."""
-    return positions.filter(P.stable() & ((P.sender() & F.col("address").isNotNull()) | P.station()))
+    return positions.filter(f"{P.STABLE_SQL} AND (({P.SENDER_SQL} AND address IS NOT NULL) OR {P.STATION_SQL})")
 
 
 def _five_minute_groups(rows: DataFrame, with_first: bool = False) -> DataFrame:
     extra = []
     if with_first:
-        extra = [first(F.col("location.lon")).alias("lon_first"), first(F.col("location.lat")).alias("lat_first"),
+        extra = [first("location.lon").alias("lon_first"), first("location.lat").alias("lat_first"),
                  first("altitude").alias("altitude_first")]
     return (
         rows.groupBy(bucket("5 minutes").alias("ts"), *POSITION_KEYS)
         .agg(
             F.min("ts").alias("ts_first"),
             F.max("ts").alias("ts_last"),
-            last(F.col("location.lon")).alias("lon"),
-            last(F.col("location.lat")).alias("lat"),
+            last("location.lon").alias("lon"),
+            last("location.lat").alias("lat"),
             last("altitude").alias("altitude"),
             F.min("distance").alias("distance_min"),
             F.max("distance").alias("distance_max"),
@@ -86,7 +90,7 @@ def positions_5m(positions: DataFrame) -> DataFrame:
 
 def confirmed() -> Column:
     """A 5-minute group whose fixes are plausible and carry distance and quality."""
-    return (F.col("plausibility") == 0) & F.col("distance_max").isNotNull() & F.col("normalized_quality_max").isNotNull()
+    return F.expr("(plausibility = 0 AND distance_max IS NOT NULL AND normalized_quality_max IS NOT NULL)")
 
 
 def positions_sender_1d(p5m: DataFrame) -> DataFrame:
@@ -142,27 +146,24 @@ def positions_receiver_1d(positions: DataFrame) -> DataFrame:
     )
 
 
+CONFIRMED_SQL = "(plausibility = 0 AND distance_max IS NOT NULL AND normalized_quality_max IS NOT NULL)"
+
+
 def _protocol_stats(p5m: DataFrame, key: str, other: str, other_label: str) -> DataFrame:
-    rows = p5m.filter(P.sender())
-    aggs = []
-    for proto in P.SENDER_PROTOCOLS:
-        is_p = F.col("dst_call") == proto
-        aggs.append(F.sum(F.when(is_p, F.col("messages"))).alias(f"messages_{proto.lower()}"))
-    for proto in P.SENDER_PROTOCOLS:
-        is_p = F.col("dst_call") == proto
-        aggs.append(F.count_distinct(F.when(is_p, F.col(other))).alias(f"{other_label}_{proto.lower()}"))
-    aggs.append(F.max("distance_max").alias("distance"))
-    for proto in P.SENDER_PROTOCOLS:
-        aggs.append(F.max(F.when(F.col("dst_call") == proto, F.col("distance_max"))).alias(f"distance_{proto.lower()}"))
-    aggs.append(F.max(F.when(confirmed(), F.col("distance_max"))).alias("distance_confirmed"))
-    aggs.append(F.max("normalized_quality_max").alias("normalized_quality"))
-    for proto in P.SENDER_PROTOCOLS:
-        aggs.append(F.max(F.when(F.col("dst_call") == proto, F.col("normalized_quality_max")))
-                    .alias(f"normalized_quality_{proto.lower()}"))
-    aggs.append(F.max(F.when(confirmed(), F.col("normalized_quality_max"))).alias("normalized_quality_confirmed"))
-    aggs.append(F.sum("messages").alias("messages"))
-    aggs.append(F.count(F.lit(1)).alias("buckets_5m"))
-    return rows.groupBy(bucket("15 minutes").alias("bucket"), key).agg(*aggs).withColumnRenamed("bucket", "ts")
+    rows = p5m.filter(P.SENDER_SQL)
+    protos = [(p, p.lower()) for p in P.SENDER_PROTOCOLS]
+    exprs = [f"sum(CASE WHEN dst_call = '{p}' THEN messages END) AS messages_{n}" for p, n in protos]
+    exprs += [f"count(DISTINCT CASE WHEN dst_call = '{p}' THEN {other} END) AS {other_label}_{n}" for p, n in protos]
+    exprs.append("max(distance_max) AS distance")
+    exprs += [f"max(CASE WHEN dst_call = '{p}' THEN distance_max END) AS distance_{n}" for p, n in protos]
+    exprs.append(f"max(CASE WHEN {CONFIRMED_SQL} THEN distance_max END) AS distance_confirmed")
+    exprs.append("max(normalized_quality_max) AS normalized_quality")
+    exprs += [f"max(CASE WHEN dst_call = '{p}' THEN normalized_quality_max END) AS normalized_quality_{n}"
+              for p, n in protos]
+    exprs.append(f"max(CASE WHEN {CONFIRMED_SQL} THEN normalized_quality_max END) AS normalized_quality_confirmed")
+    exprs += ["sum(messages) AS messages", "count(1) AS buckets_5m"]
+    return (rows.groupBy(bucket("15 minutes").alias("bucket"), key).agg(*[F.expr(e) for e in exprs])
+            .withColumnRenamed("bucket", "ts"))
 
 
 def statistics_sender_15m(p5m: DataFrame) -> DataFrame:
@@ -177,9 +178,8 @@ def statistics_receiver_15m(p5m: DataFrame) -> DataFrame:
 
 def _sector_rows(positions: DataFrame) -> DataFrame:
     return positions.filter(
-        P.stable() & P.sender_plus() & (F.col("plausibility") == 0) & F.col("address").isNotNull()
-        & F.col("bearing").isNotNull() & F.col("distance").isNotNull() & F.col("normalized_quality").isNotNull()
-    )
+        f"{P.STABLE_SQL} AND {P.SENDER_PLUS_SQL} AND plausibility = 0 AND address IS NOT NULL "
+        "AND bearing IS NOT NULL AND distance IS NOT NULL AND normalized_quality IS NOT NULL")
 
 
 def _sector_rollup(rows: DataFrame, sector: Column) -> DataFrame:
@@ -206,14 +206,14 @@ def relative_bearing_15m(positions: DataFrame) -> DataFrame:
 def sender_identity_15m(positions: DataFrame) -> DataFrame:
     """15-minute identity per (src_call, original_address): last position and device configuration."""
     rows = positions.filter(P.tracked_sender())
-    has_sw = F.col("software_version").isNotNull()
+    has_sw = "software_version IS NOT NULL"
     return (
         rows.groupBy(bucket("15 minutes").alias("bucket"), "src_call", "original_address")
         .agg(
             F.min("ts").alias("ts_first"),
             F.max("ts").alias("ts_last"),
-            last(F.col("location.lon")).alias("lon"),
-            last(F.col("location.lat")).alias("lat"),
+            last("location.lon").alias("lon"),
+            last("location.lat").alias("lat"),
             last("altitude").alias("altitude"),
             last("address_type").alias("address_type"),
             last("aircraft_type").alias("aircraft_type"),
@@ -265,13 +265,13 @@ SETUP_KEYS = ["antenna", "filter", "amplifier", "dongle", "club", "email", "webs
 
 def receiver_setup_1h(positions: DataFrame) -> DataFrame:
     """Hourly pivot of the ``key: value`` setup lines stations announce in their beacons."""
-    rows = positions.filter(P.station_x() & F.col("unparsed").isNotNull())
     prefixes = [f"{k}: " for k in SETUP_KEYS]
-    rows = rows.filter(F.greatest(*[F.col("unparsed").startswith(p) for p in prefixes]))
+    any_key = " OR ".join(f"startswith(unparsed, '{p}')" for p in prefixes)
+    rows = positions.filter(f"{P.STATION_X_SQL} AND unparsed IS NOT NULL AND ({any_key})")
     aggs = []
     for key, prefix in zip(SETUP_KEYS, prefixes):
-        has = F.col("unparsed").startswith(prefix)
-        aggs.append(last_where(F.expr(f"substring(unparsed, {len(prefix) + 1})"), has).alias(key))
+        aggs.append(last_where(f"substring(unparsed, {len(prefix) + 1})", f"startswith(unparsed, '{prefix}')")
+                    .alias(key))
     return rows.groupBy(bucket("1 hour").alias("bucket"), "src_call").agg(*aggs).withColumnRenamed("bucket", "ts")
 
 

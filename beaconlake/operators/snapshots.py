@@ -47,7 +47,7 @@ def receivers(positions: DataFrame, statuses: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages_sender"))
     own = positions.filter(P.stable() & (F.col("dst_call") == "OGNSDR")).groupBy("src_call").agg(
         F.min("ts").alias("ts_first_position"), F.max("ts").alias("ts_last_position"),
-        last(F.col("location.lon")).alias("lon"), last(F.col("location.lat")).alias("lat"),
+        last("location.lon").alias("lon"), last("location.lat").alias("lat"),
         last("altitude").alias("altitude"), F.count(F.lit(1)).alias("messages_position"))
     status = statuses.filter(P.stable() & P.station()).groupBy("src_call").agg(
         F.min("ts").alias("ts_first_status"), F.max("ts").alias("ts_last_status"),

@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beaconlake.functions.geo import great_circle_m, planar_azimuth, planar_distance
+from beaconlake.functions.geo import azimuth_sql, great_circle_sql, planar_sql
 
 # Grid cell sizes in degrees, finest first; the last covers the whole globe.
 NEAREST_LEVELS = (0.25, 4.0, 360.0)
@@ -29,14 +29,12 @@ def _cell(col: Column, size: float) -> Column:
 
 
 def _airport_cells(airports: DataFrame, size: float) -> DataFrame:
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                        for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    return (
-        airports.select("*", F.explode(offsets).alias("_o"))
-        .select("*", (_cell(F.col("a_lon"), size) + F.col("_o.dx")).alias("_cx"),
-                (_cell(F.col("a_lat"), size) + F.col("_o.dy")).alias("_cy"))
-        .drop("_o")
-    )
+    """Each airport copied to the 3x3 block of cells of side ``size`` around its own."""
+    return airports.selectExpr(
+        "*", f"explode(transform(sequence(0, 8), k -> named_struct("
+             f"'_cx', CAST(floor(a_lon / {size}) AS BIGINT) + (k div 3) - 1, "
+             f"'_cy', CAST(floor(a_lat / {size}) AS BIGINT) + (k % 3) - 1))) AS _cell"
+    ).selectExpr("*", "_cell._cx AS _cx", "_cell._cy AS _cy").drop("_cell")
 
 
 def nearest_airport(points: DataFrame, airports: DataFrame, levels=NEAREST_LEVELS) -> DataFrame:
@@ -46,38 +44,33 @@ def nearest_airport(points: DataFrame, airports: DataFrame, levels=NEAREST_LEVEL
 
     ``airports`` has name, code, iso2, lon, lat, altitude (see ``load_airports``).
     """
-    pts = points.select("lon", "lat").filter(F.col("lon").isNotNull() & F.col("lat").isNotNull()).distinct()
-    ap = airports.filter(F.col("lon").isNotNull() & F.col("lat").isNotNull()).select(
-        F.col("name").alias("a_name"), F.col("code").alias("a_code"), F.col("iso2").alias("a_iso2"),
-        F.col("lon").alias("a_lon"), F.col("lat").alias("a_lat"), F.col("altitude").alias("a_alt"))
+    pts = points.selectExpr("lon", "lat").filter("lon IS NOT NULL AND lat IS NOT NULL").distinct()
+    ap = airports.filter("lon IS NOT NULL AND lat IS NOT NULL").selectExpr(
+        "name AS a_name", "code AS a_code", "iso2 AS a_iso2", "lon AS a_lon", "lat AS a_lat", "altitude AS a_alt")
+    dist = planar_sql("lon", "lat", "a_lon", "a_lat")
     found = []
     remaining = pts
     for i, size in enumerate(levels):
         # Left join, so points without any airport nearby stay in the result with a NULL best.
-        cand = (
-            remaining.select("lon", "lat", _cell(F.col("lon"), size).alias("_cx"), _cell(F.col("lat"), size).alias("_cy"))
-            .join(_airport_cells(ap, size), ["_cx", "_cy"], "left")
-            .withColumn("_d", planar_distance(F.col("lon"), F.col("lat"), F.col("a_lon"), F.col("a_lat")))
-        )
-        best = cand.groupBy("lon", "lat").agg(
-            F.min_by(F.struct("a_name", "a_code", "a_iso2", "a_lon", "a_lat", "a_alt", "_d"),
-                     F.struct(F.col("_d").isNull().alias("_none"), "_d", "a_name", "a_code")).alias("_b"))
+        cand = (remaining.selectExpr("lon", "lat", f"CAST(floor(lon / {size}) AS BIGINT) AS _cx",
+                                     f"CAST(floor(lat / {size}) AS BIGINT) AS _cy")
+                .join(_airport_cells(ap, size), ["_cx", "_cy"], "left"))
+        best = cand.groupBy("lon", "lat").agg(F.expr(
+            f"min_by(named_struct('a_name', a_name, 'a_code', a_code, 'a_iso2', a_iso2, 'a_lon', a_lon, "
+            f"'a_lat', a_lat, 'a_alt', a_alt, '_d', {dist}), "
+            f"named_struct('n', a_name IS NULL, 'd', {dist}, 'a', a_name, 'c', a_code)) AS _b"))
         if i == len(levels) - 1:
-            found.append(best.filter(F.col("_b._d").isNotNull()))
+            found.append(best.filter("_b._d IS NOT NULL"))
             break
         # Exact when the nearest found lies within one cell; the rest search a coarser grid.
-        exact = F.col("_b._d").isNotNull() & (F.col("_b._d") <= F.lit(size))
+        exact = f"_b._d IS NOT NULL AND _b._d <= {size}"
         found.append(best.filter(exact))
-        remaining = best.filter(~exact).select("lon", "lat")
+        remaining = best.filter(f"NOT ({exact})").selectExpr("lon", "lat")
     hits = reduce(DataFrame.unionByName, found)
-    b = F.col("_b")
-    return hits.select(
-        "lon", "lat",
-        b["a_name"].alias("airport_name"), b["a_code"].alias("airport_code"), b["a_iso2"].alias("airport_iso2"),
-        b["a_alt"].alias("airport_altitude"),
-        great_circle_m(F.col("lon"), F.col("lat"), b["a_lon"], b["a_lat"]).alias("distance"),
-        planar_azimuth(F.col("lon"), F.col("lat"), b["a_lon"], b["a_lat"]).alias("azimuth"),
-    )
+    return hits.selectExpr(
+        "lon", "lat", "_b.a_name AS airport_name", "_b.a_code AS airport_code", "_b.a_iso2 AS airport_iso2",
+        "_b.a_alt AS airport_altitude", f"{great_circle_sql('lon', 'lat', '_b.a_lon', '_b.a_lat')} AS distance",
+        f"{azimuth_sql('lon', 'lat', '_b.a_lon', '_b.a_lat')} AS azimuth")
 
 
 # Latitude band height (degrees) used to bucket polygon edges.

@@ -18,6 +18,7 @@ from beaconlake.functions import labels as L
 from beaconlake.functions import predicates as P
 from beaconlake.operators import changes, flights, profiles, ranking, registry, reports, rollups, snapshots, spatial
 from beaconlake.sources import loaders
+from beaconlake.session import materialize
 from beaconlake.sources.tables import Tables
 
 # Reference time of the reports over the shipped tables.
@@ -144,14 +145,22 @@ def detect_takeoffs(spark, folder):
     return flights.detect_takeoffs(_t(spark, folder).positions)
 
 
+def events_of(t: Tables) -> DataFrame:
+    """Detected events, stored once: every later step reads them several times."""
+    return materialize(flights.detect_takeoffs(t.positions))
+
+
+def located_of(t: Tables) -> DataFrame:
+    return materialize(flights.match_takeoffs(events_of(t), airports_of(t)))
+
+
 def match_takeoffs(spark, folder):
     t = _t(spark, folder)
-    return flights.match_takeoffs(flights.detect_takeoffs(t.positions), airports_of(t))
+    return flights.match_takeoffs(events_of(t), airports_of(t))
 
 
 def logbook(spark, folder):
-    t = _t(spark, folder)
-    return flights.logbook(flights.match_takeoffs(flights.detect_takeoffs(t.positions), airports_of(t)))
+    return flights.logbook(located_of(_t(spark, folder)))
 
 
 def sender_track(spark, folder):

@@ -16,6 +16,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -66,3 +67,20 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         base = checkpoint_dir(spark, tempfile.mkdtemp(prefix="beaconlake-"))
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Checkpoints ``df`` into the session's shared checkpoint folder and returns the stored copy.
+
+    Used for small intermediate tables that a plan reads several times (detected
+    events, snapshots): the copy cuts the lineage, so later steps neither repeat
+    the work nor grow the plan, and a lost executor recomputes nothing upstream.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        base = spark.conf.get("spark.checkpoint.dir", None)
+        if base:
+            spark.sparkContext.setCheckpointDir(base)
+        else:
+            scratch_dir(spark, "checkpoint")
+    return df.checkpoint(eager=True)

@@ -14,44 +14,44 @@ from pyspark.sql import functions as F
 HEX = "^[0-9A-Fa-f]+$"
 
 
-def hex_to_int(col: str | Column) -> Column:
+def hex_sql(col: str) -> str:
     """Hexadecimal text (either case) to INT; NULL when it is not hexadecimal."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(HEX), F.conv(c, 16, 10).cast("bigint").cast("int"))
+    return f"CASE WHEN {col} RLIKE '{HEX}' THEN CAST(CAST(conv({col}, 16, 10) AS BIGINT) AS INT) END"
+
+
+def hex_to_int(col: str) -> Column:
+    return F.expr(hex_sql(col))
 
 
 def load_device_registry(raw: DataFrame) -> DataFrame:
     """Device database: hex id to address; I/F/O to address type 1/2/3; tracked/identified flags."""
-    return raw.select(
-        hex_to_int("device_id").alias("address"),
-        F.when(F.col("device_type") == "I", 1).when(F.col("device_type") == "F", 2)
-        .when(F.col("device_type") == "O", 3).cast("smallint").alias("address_type"),
-        F.col("aircraft_model").alias("model"),
-        F.expr("try_cast(aircraft_type AS SMALLINT)").alias("model_type"),
+    return raw.selectExpr(
+        f"{hex_sql('device_id')} AS address",
+        "CAST(CASE device_type WHEN 'I' THEN 1 WHEN 'F' THEN 2 WHEN 'O' THEN 3 END AS SMALLINT) AS address_type",
+        "aircraft_model AS model",
+        "try_cast(aircraft_type AS SMALLINT) AS model_type",
         "registration",
         "cn",
-        (F.col("tracked") == "N").alias("is_notrack"),
-        (F.col("identified") == "N").alias("is_noident"),
+        "tracked = 'N' AS is_notrack",
+        "identified = 'N' AS is_noident",
     )
 
 
 def load_aircraft_registry(raw: DataFrame) -> DataFrame:
     """Aircraft database: one row per address, the first by (registration, manufacturer, model)."""
-    rows = raw.select(hex_to_int("icao24").alias("address"), "registration",
-                      F.col("manufacturername").alias("manufacturer"), "model").filter(F.col("address").isNotNull())
-    best = F.min(F.struct("registration", "manufacturer", "model")).alias("_r")
-    return rows.groupBy("address").agg(best).select("address", "_r.registration", "_r.manufacturer", "_r.model")
+    rows = raw.selectExpr(f"{hex_sql('icao24')} AS address", "registration", "manufacturername AS manufacturer",
+                          "model").filter("address IS NOT NULL")
+    return (rows.groupBy("address")
+            .agg(F.expr("min(named_struct('registration', registration, 'manufacturer', manufacturer, "
+                        "'model', model)) AS _r"))
+            .selectExpr("address", "_r.registration", "_r.manufacturer", "_r.model"))
 
 
 def load_pilot_devices(raw: DataFrame) -> DataFrame:
     """Pilot device list: address, registration, competition number, model, validity, pilot."""
-    rows = raw.select(
-        hex_to_int("id").alias("address"),
-        F.col("name").alias("registration"),
-        F.col("competition_id").alias("cn"),
-        F.col("aircraft.name").alias("model"),
-        F.expr("try_cast(until AS TIMESTAMP)").alias("until"),
-        F.col("account.name").alias("pilot"),
+    rows = raw.selectExpr(
+        f"{hex_sql('id')} AS address", "name AS registration", "competition_id AS cn", "aircraft.name AS model",
+        "try_cast(until AS TIMESTAMP) AS until", "account.name AS pilot",
     ).distinct()
     # Rows per address are few; keep the one valid longest, then the smallest registration.
     w = Window.partitionBy("address").orderBy(F.col("until").desc_nulls_last(), F.col("registration").asc_nulls_last(),
@@ -69,22 +69,20 @@ HEX_FIELDS = [("address", 1, 6), ("owner", 7, 21), ("airport", 28, 21), ("model"
 def load_hex_registry(lines: DataFrame) -> DataFrame:
     """Hex-encoded fixed-width device file: 172 hex digits -> 86 Latin-1 characters -> seven fields."""
     records = (
-        lines.filter(F.length("line") == HEX_RECORD_LENGTH)
-        .select(F.decode(F.unhex("line"), "ISO-8859-1").alias("rec"))
-        .filter(F.col("rec").isNotNull())
+        lines.filter(f"length(line) = {HEX_RECORD_LENGTH}")
+        .selectExpr("decode(unhex(line), 'ISO-8859-1') AS rec")
+        .filter("rec IS NOT NULL")
         .distinct()
     )
-    fields = [F.trim(F.substring("rec", start, length)).alias(name) for name, start, length in HEX_FIELDS]
-    out = records.select(*fields)
-    return out.withColumn("address", hex_to_int("address")).distinct()
+    fields = [f"trim(substring(rec, {start}, {length})) AS {name}" for name, start, length in HEX_FIELDS]
+    out = records.selectExpr(*fields)
+    return out.selectExpr(f"{hex_sql('address')} AS address", *[n for n, _, _ in HEX_FIELDS[1:]]).distinct()
 
 
-def _coordinate(col: str, deg_len: int, negative: str) -> Column:
-    c = F.col(col)
-    deg = F.substring(c, 1, deg_len).try_cast("double")
-    minutes = F.substring(c, deg_len + 1, 6).try_cast("double")
-    value = deg + minutes / F.lit(60.0)
-    return F.when(F.substring(c, deg_len + 7, 1) == negative, -value).otherwise(value)
+def _coordinate_sql(col: str, deg_len: int, negative: str) -> str:
+    value = (f"(try_cast(substring({col}, 1, {deg_len}) AS DOUBLE)"
+             f" + try_cast(substring({col}, {deg_len + 1}, 6) AS DOUBLE) / 60D)")
+    return f"CASE WHEN substring({col}, {deg_len + 7}, 1) = '{negative}' THEN -{value} ELSE {value} END"
 
 
 WAYPOINT_FIELDS = ["name", "code", "country", "lat", "lon", "elev", "style", "rwdir", "rwlen", "rwwidth", "freq",
@@ -94,24 +92,21 @@ WAYPOINT_FIELDS = ["name", "code", "country", "lat", "lon", "elev", "style", "rw
 def load_airports(raw: DataFrame) -> DataFrame:
     """Merged waypoint rows to airports: repeated headers, empty and duplicate rows dropped;
     ``DDMM.mmmN`` / ``DDDMM.mmmE`` to signed degrees; elevation unit cut off (metres)."""
-    header = (F.col("name") == "name") & (F.col("code") == "code")
-    empty = F.greatest(*[F.coalesce(F.col(c), F.lit("")) != "" for c in WAYPOINT_FIELDS])
-    rows = raw.select(*WAYPOINT_FIELDS).filter(~header & empty).distinct()
-    return rows.select(
-        "name",
-        "code",
-        F.col("country").alias("iso2"),
-        _coordinate("lon", 3, "W").alias("lon"),
-        _coordinate("lat", 2, "S").alias("lat"),
-        F.expr("substring(elev, 1, length(elev) - 1)").try_cast("double").alias("altitude"),
-        F.col("style").try_cast("smallint").alias("style"),
+    some_field = " OR ".join(f"coalesce({c}, '') != ''" for c in WAYPOINT_FIELDS)
+    rows = raw.selectExpr(*WAYPOINT_FIELDS).filter(f"NOT (name = 'name' AND code = 'code') AND ({some_field})")
+    return rows.distinct().selectExpr(
+        "name", "code", "country AS iso2",
+        f"{_coordinate_sql('lon', 3, 'W')} AS lon",
+        f"{_coordinate_sql('lat', 2, 'S')} AS lat",
+        "try_cast(substring(elev, 1, length(elev) - 1) AS DOUBLE) AS altitude",
+        "try_cast(style AS SMALLINT) AS style",
     )
 
 
 def load_address_blocks(raw: DataFrame) -> DataFrame:
     """Allocated 24-bit address ranges per country (inclusive); reserved/unallocated rows dropped."""
-    return raw.filter(F.col("iso2") != "").select(
-        "iso2", hex_to_int("lower_limit").alias("lower_limit"), hex_to_int("upper_limit").alias("upper_limit"))
+    return raw.filter("iso2 != ''").selectExpr(
+        "iso2", f"{hex_sql('lower_limit')} AS lower_limit", f"{hex_sql('upper_limit')} AS upper_limit")
 
 
 # The sixteen aircraft-type columns of a registration rule, in type order 0-15.
@@ -122,20 +117,19 @@ RULE_TYPE_COLUMNS = ["unknown", "glider", "tow_plane", "helicopter", "parachute"
 
 def load_registration_rules(raw: DataFrame) -> DataFrame:
     """Registration patterns per country with the allowed aircraft types folded into one array."""
-    types = F.array_compact(F.array(*[F.col(c).cast("smallint") for c in RULE_TYPE_COLUMNS]))
-    return raw.select("iso2", "regex", "description", types.alias("aircraft_types"))
+    types = ", ".join(f"CAST({c} AS SMALLINT)" for c in RULE_TYPE_COLUMNS)
+    return raw.selectExpr("iso2", "regex", "description", f"array_compact(array({types})) AS aircraft_types")
 
 
 def load_firmware_releases(raw: DataFrame) -> DataFrame:
     """Firmware versions as numbers with release and expiry dates (9999-12-31: never expires)."""
-    return raw.select(F.col("version").try_cast("double").alias("version"),
-                      F.col("release_date").try_cast("date").alias("release_date"),
-                      F.col("expiry_date").try_cast("date").alias("expiry_date"))
+    return raw.selectExpr("try_cast(version AS DOUBLE) AS version", "try_cast(release_date AS DATE) AS release_date",
+                          "try_cast(expiry_date AS DATE) AS expiry_date")
 
 
 def load_hardware_models(raw: DataFrame) -> DataFrame:
     """Hardware versions (base 10, zero padded) with device type, manufacturer and model."""
-    return raw.select(F.col("hwver").try_cast("int").alias("hwver"), "devtype", "manufacturer", "model")
+    return raw.selectExpr("try_cast(hwver AS INT) AS hwver", "devtype", "manufacturer", "model")
 
 
 def load_country_shapes(raw: DataFrame, key: str = "iso_a2_eh") -> DataFrame:
