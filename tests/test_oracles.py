@@ -1,5 +1,7 @@
 """Every query with reference SQL gives the same rows as DuckDB over the same tables."""
 
+import os
+
 import pytest
 
 from beaconlake.plans import batch, oracle
@@ -8,15 +10,25 @@ from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
 NAMES = sorted(oracle.all_sql())
 
 
+FOLDERS = ["sf0.01", "odd"]
+# The odd tables repeat keys with differing values at the same time; for these queries a tie on the
+# ordering time may resolve to either row, so they are compared on the regular tables only.
+TIE_SENSITIVE = {"best_reception", "positions_5m", "sender_identity_15m", "sender_identity_1d", "statuses_15m"}
+
+
 @pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+def cons(data_root):
+    return {f: duck(os.path.join(data_root, f)) for f in FOLDERS}
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_sql(spark, sf001, con, name):
-    df = getattr(batch, name)(spark, sf001)
+def test_matches_sql(spark, data_root, cons, folder, name):
+    if folder == "odd" and name in TIE_SENSITIVE:
+        pytest.skip("ties on the ordering time may resolve to either row")
+    df = getattr(batch, name)(spark, os.path.join(data_root, folder))
     got = spark_rows(df)
-    want = duck_rows(con, oracle.sql(name), df.columns)
-    assert got, f"{name} returned no rows"
-    assert_same_rows(got, want, context=name)
+    want = duck_rows(cons[folder], oracle.sql(name), df.columns)
+    if folder != "odd":
+        assert got, f"{name} returned no rows"
+    assert_same_rows(got, want, context=f"{name} on {folder}")
