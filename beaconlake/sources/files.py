@@ -181,13 +181,17 @@ def admit_uploads(candidates: DataFrame, accepted: DataFrame, receivers: DataFra
     cand = candidates.withColumn("_day", day)
 
     def count_by(col: str) -> DataFrame:
+        # The count depends only on (key, time), so repeated attempts each get the same, exact count.
+        keys = cand.select(col, "ts", "_day").distinct()
         h = hist.select(col, "_hts", "_day")
-        return (cand.select("upload_id", col, "ts", "_day").join(h, [col, "_day"])
-                .filter((F.col("_hts") >= F.col("ts") - F.expr("INTERVAL 24 HOURS")) & (F.col("_hts") < F.col("ts")))
-                .groupBy("upload_id").agg(F.count(F.lit(1)).alias(f"_{col}_n")))
+        counted = (keys.join(h, [col, "_day"])
+                   .filter((F.col("_hts") >= F.col("ts") - F.expr("INTERVAL 24 HOURS")) & (F.col("_hts") < F.col("ts")))
+                   .groupBy(col, "ts").agg(F.count(F.lit(1)).alias(f"_{col}_n")))
+        return counted
 
     known = receivers.select(F.col("src_call").alias("receiver")).distinct().withColumn("_known", F.lit(True))
-    out = (cand.join(count_by("ip_address"), "upload_id", "left").join(count_by("receiver"), "upload_id", "left")
+    out = (cand.join(count_by("ip_address"), ["ip_address", "ts"], "left")
+           .join(count_by("receiver"), ["receiver", "ts"], "left")
            .join(known, "receiver", "left"))
     ip_n = F.coalesce(F.col("_ip_address_n"), F.lit(0))
     rx_n = F.coalesce(F.col("_receiver_n"), F.lit(0))
