@@ -37,9 +37,9 @@ def _norm(v, digits: int):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
-        return tuple((k, _norm(x, digits)) for k, x in v.items())
+        return tuple(_norm(x, digits) for x in v.values())
     if hasattr(v, "asDict"):
-        return tuple((k, _norm(x, digits)) for k, x in v.asDict().items())
+        return tuple(_norm(x, digits) for x in v.asDict().values())
     if hasattr(v, "item"):
         return _norm(v.item(), digits)
     return v

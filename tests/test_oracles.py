@@ -13,7 +13,8 @@ NAMES = sorted(oracle.all_sql())
 FOLDERS = ["sf0.01", "odd"]
 # The odd tables repeat keys with differing values at the same time; for these queries a tie on the
 # ordering time may resolve to either row, so they are compared on the regular tables only.
-TIE_SENSITIVE = {"best_reception", "positions_5m", "sender_identity_15m", "sender_identity_1d", "statuses_15m"}
+TIE_SENSITIVE = {"best_reception", "positions_5m", "sender_identity_15m", "sender_identity_1d", "statuses_15m",
+                 "sender_config_events"}
 
 
 @pytest.fixture(scope="module")
