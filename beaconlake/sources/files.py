@@ -201,3 +201,49 @@ def admit_uploads(candidates: DataFrame, accepted: DataFrame, receivers: DataFra
     return out.select("upload_id", "ip_address", "receiver", "ts", ip_n.alias("ip_uploads_24h"),
                       rx_n.alias("receiver_uploads_24h"), verdict.alias("verdict"))
 
+
+
+# ---- raw registry files ------------------------------------------------------------
+
+
+def read_raw_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", header: bool = True) -> DataFrame:
+    """Registry or list CSV files as text columns (no inference), for the loaders in ``loaders``.
+
+    Doubled quotes inside quoted fields are unescaped (``escape='"'``); empty fields, quoted or
+    not, are read as '' (Spark cannot tell the two apart, so none becomes NULL). Several files (a folder or glob) are read as one table; repeated header rows of merged
+    files stay rows and are dropped by the loaders. Legacy encodings such as windows-1251 need
+    ``spark.sql.legacy.javaCharsets=true`` in the session.
+    """
+    return (spark.read.option("header", header).option("escape", '"').option("encoding", encoding)
+            .option("emptyValue", "").option("nullValue", "\u0000").option("inferSchema", False).csv(path))
+
+
+def read_raw_json(spark: SparkSession, path: str) -> DataFrame:
+    """A JSON file holding one array of objects (or JSON lines), one row per object."""
+    return spark.read.option("multiLine", True).json(path)
+
+
+def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as one row per line (column ``line``)."""
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+GEOJSON_SCHEMA = ("features array<struct<properties: map<string, string>, "
+                  "geometry: struct<type: string, coordinates: string>>>")
+
+
+def read_geojson_polygons(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """GeoJSON feature collections to (``key``, geom) rows, geom as polygons -> rings -> points.
+
+    Polygon and MultiPolygon geometries are both read as multipolygons; the ``key`` property
+    names each row. The result feeds ``loaders.load_country_shapes(..., key)``.
+    """
+    doc = spark.read.option("multiLine", True).schema(GEOJSON_SCHEMA).json(path)
+    feats = doc.selectExpr("explode(features) AS f")
+    point = "transform(ring, p -> named_struct('lon', CAST(p[0] AS DOUBLE), 'lat', CAST(p[1] AS DOUBLE)))"
+    return feats.selectExpr(
+        f"f.properties['{key}'] AS {key}",
+        "CASE WHEN f.geometry.type = 'Polygon' "
+        "THEN array(from_json(f.geometry.coordinates, 'array<array<array<double>>>')) "
+        "ELSE from_json(f.geometry.coordinates, 'array<array<array<array<double>>>>') END AS _polys",
+    ).selectExpr(key, f"transform(_polys, poly -> transform(poly, ring -> {point})) AS geom")
