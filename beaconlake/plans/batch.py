@@ -451,3 +451,7 @@ def airport_fleet(spark, folder):
 
 def registry_report(spark, folder):
     return reports.registry_report(sender_profile_of(_t(spark, folder)))
+
+
+def airport_traffic_1d(spark, folder):
+    return reports.airport_traffic_1d(located_of(_t(spark, folder)))
