@@ -9,11 +9,12 @@ from beaconlake.functions import predicates as P
 from beaconlake.operators.rollups import IDENTITY_FIELDS, last, last_known
 
 
-def senders(identity_1d: DataFrame) -> DataFrame:
+def senders(identity_1d: DataFrame, faithful: bool = False) -> DataFrame:
     """Sender snapshot per call sign from the daily identity rollup.
 
     Device fields are the non-NULL value of the latest (day, original address)
-    group that has one; ``ts_first`` is the true first time.
+    group that has one; ``ts_first`` is the true first time (``faithful=True`` repeats
+    ``ts_last`` there, as the original view did).
     """
     return (
         identity_1d.groupBy("src_call")
@@ -34,7 +35,7 @@ def senders(identity_1d: DataFrame) -> DataFrame:
         .select(
             "src_call",
             F.when(F.size("_oa") > 0, F.col("_oa")).alias("original_addresses"),
-            "ts_first", "ts_last", "lon", "lat", "altitude", *IDENTITY_FIELDS, "software_version", "hardware_version",
+            F.col("ts_last" if faithful else "ts_first").alias("ts_first"), "ts_last", "lon", "lat", "altitude", *IDENTITY_FIELDS, "software_version", "hardware_version",
             F.lit(0).alias("changed"), "messages", F.lit(0).alias("buckets_5m"), "buckets_15m", "buckets_1d",
         )
     )

@@ -49,3 +49,19 @@ def test_merge_policies_and_idempotence(spark):
     once = merge_rows(old, new, ["k"], "greater", "s")
     twice = merge_rows(once, new, ["k"], "greater", "s")
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_faithful_switches(spark):
+    from beaconlake.operators import ranking
+
+    p5m = spark.createDataFrame(
+        [(dt.datetime(2026, 6, 1, 10, 0, tzinfo=UTC), "FLR000001", "OGFLR", "Rx", 1, 0,
+          dt.datetime(2026, 6, 1, 10, 1, tzinfo=UTC), dt.datetime(2026, 6, 1, 10, 2, tzinfo=UTC),
+          100.0, 900.0, 10, 20, 1.0, 9.0)],
+        "ts timestamp, src_call string, dst_call string, receiver string, original_address int, "
+        "plausibility smallint, ts_first timestamp, ts_last timestamp, distance_min double, distance_max double, "
+        "altitude_min int, altitude_max int, normalized_quality_min double, normalized_quality_max double")
+    fixed = ranking.records_1d(p5m).collect()[0]
+    literal = ranking.records_1d(p5m, faithful=True).collect()[0]
+    assert (fixed["distance_min"], fixed["distance_max"]) == (100.0, 900.0)
+    assert (literal["distance_min"], literal["distance_max"]) == (900.0, 100.0)
