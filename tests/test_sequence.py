@@ -57,3 +57,14 @@ def test_carry_forward_and_index(spark):
         got = running_index(carry_forward(df, ["k"], ["ts"], F.col("v"), "f", width), ["k"], ["ts"], "i", width)
         assert {(r["k"], r["ts"]): (r["f"], r["i"]) for r in got.collect()} == want, width
     assert naive(T0).year == 2026
+
+
+def test_ordered_positions_match_row_number(spark):
+    rows = [(g, p, f"v{i:04d}") for i in range(300) for g, p in [("a", None), ("b", "x"), ("b", "y")] if i % 7 != 3]
+    df = spark.createDataFrame(rows, "g string, p string, v string")
+    from beaconlake.operators.sequence import ordered_positions
+
+    got = {(r["g"], r["p"], r["v"]): r["pos"] for r in ordered_positions(df, ["g", "p"], F.col("v"), "pos", 5).collect()}
+    w = Window.partitionBy("g", "p").orderBy("v")
+    want = {(r["g"], r["p"], r["v"]): r["pos"] for r in df.withColumn("pos", F.row_number().over(w)).collect()}
+    assert got == want
