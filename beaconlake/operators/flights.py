@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from beaconlake.functions import predicates as P
 from beaconlake.functions.geo import FEET_TO_METRES, great_circle_sql
-from beaconlake.operators.sequence import neighbours, running_index
+from beaconlake.operators.sequence import neighbours, neighbours_within, running_index
 from beaconlake.operators.spatial import nearest_airport
 
 # Detection thresholds in km/h (the same for all aircraft types), compared in knots.
@@ -89,8 +89,9 @@ def detect_takeoffs(positions: DataFrame, lo=None, hi=None, takeoff_kmh: float =
     if hi is not None:
         cond = cond & (F.col("ts") <= F.lit(hi))
     fixes = best_reception(positions, cond).select("src_call", "receiver_ts", "course", "speed", "altitude", "lon", "lat")
-    fixes = neighbours(fixes, ["src_call"], ["receiver_ts"], ["receiver_ts", "speed", "lon", "lat"],
-                       lags=2, leads=2, chunk_seconds=chunk_seconds)
+    # Only fixes within two links (under 2 x LINK_SECONDS) of a fix can change its code.
+    fixes = neighbours_within(fixes, ["src_call"], ["receiver_ts"], ["receiver_ts", "speed", "lon", "lat"],
+                              reach_seconds=2 * LINK_SECONDS, lags=2, leads=2, chunk_seconds=chunk_seconds)
     event = _event_sql(takeoff_kmh / KNOT_KMH, landing_kmh / KNOT_KMH)
     fixes = fixes.withColumn("_c", F.expr("named_struct('receiver_ts', receiver_ts, 'speed', speed, 'lon', lon, "
                                           "'lat', lat)"))

@@ -142,3 +142,37 @@ def ordered_positions(df: DataFrame, group: Sequence[str], order: Column, name:
     return (ranked.join(firsts, keys)
             .withColumn(name, (F.col("_g") - F.col("_g0") + 1).cast("int"))
             .drop("_o", "_pid", "_row", "_off", "_g", "_g0", *keys))
+
+
+def neighbours_within(
+    df: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    fields: Sequence[str],
+    reach_seconds: int,
+    lags: int = 2,
+    leads: int = 2,
+    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+) -> DataFrame:
+    """Like :func:`neighbours`, for operators that only use neighbours closer than ``reach_seconds``.
+
+    Rows within ``reach_seconds`` of a chunk edge are copied into the neighbouring chunk as
+    context, so one window per (key, chunk) suffices. A neighbour the window misses lies beyond
+    the reach, as does every row between, so callers that ignore such neighbours get the same
+    results as from :func:`neighbours` with one shuffle less.
+    """
+    key, order = list(key), list(order)
+    ts = order[0]
+    width, reach = chunk_seconds * 1_000_000, reach_seconds * 1_000_000
+    micros = F.unix_micros(F.col(ts))
+    own = F.floor(micros / F.lit(width))
+    # Every chunk within the reach, so chunks narrower than the reach also work.
+    copies = F.sequence(F.floor((micros - F.lit(reach)) / F.lit(width)), F.floor((micros + F.lit(reach)) / F.lit(width)))
+    x = (df.withColumn("_own", own).withColumn("_s", F.struct(*[F.col(f) for f in fields]))
+         .withColumn(CHUNK, F.explode(copies)))
+    w = Window.partitionBy(*key, CHUNK).orderBy(*_ordered(order))
+    for k in range(1, lags + 1):
+        x = x.withColumn(f"_p{k}", F.lag("_s", k).over(w))
+    for k in range(1, leads + 1):
+        x = x.withColumn(f"_n{k}", F.lead("_s", k).over(w))
+    return x.filter(F.col(CHUNK) == F.col("_own")).drop("_s", "_own", CHUNK)

@@ -68,3 +68,21 @@ def test_ordered_positions_match_row_number(spark):
     w = Window.partitionBy("g", "p").orderBy("v")
     want = {(r["g"], r["p"], r["v"]): r["pos"] for r in df.withColumn("pos", F.row_number().over(w)).collect()}
     assert got == want
+
+
+def test_neighbours_within_reach_match_for_near_rows(spark):
+    from beaconlake.operators.sequence import neighbours_within
+
+    df = _rows(spark, seed=5)
+    full = {(r["k"], r["ts"]): r for r in neighbours(df, ["k"], ["ts"], ["ts", "v"], 2, 2, 10 ** 9).collect()}
+    for width in (7, 600):
+        got = neighbours_within(df, ["k"], ["ts"], ["ts", "v"], reach_seconds=60, chunk_seconds=width).collect()
+        assert len(got) == len(full)
+        for r in got:
+            ref = full[(r["k"], r["ts"])]
+            for c in ("_p1", "_p2", "_n1", "_n2"):
+                near = ref[c] is not None and abs((ref[c]["ts"] - r["ts"]).total_seconds()) <= 60
+                chain = all(ref[x] is not None and abs((ref[x]["ts"] - r["ts"]).total_seconds()) <= 60
+                            for x in ({"_p2": ["_p1"], "_n2": ["_n1"]}.get(c, [])))
+                if near and chain:
+                    assert r[c] == ref[c], (c, r["ts"])
