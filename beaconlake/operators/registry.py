@@ -125,6 +125,8 @@ def device_registry_joined(devices: DataFrame, rules: DataFrame, blocks: DataFra
 
 
 def check_registry(joined: DataFrame) -> DataFrame:
+    """The three registry verdicts per device: registration shape, rule country against block country,
+    and registry aircraft types against the rule's."""
     return joined.selectExpr("address", "registration_iso2", "icao24bit_iso2", "check_registration_valid",
                              "check_registration_icao24bit_iso2", "check_ddb_registration_aircraft_type")
 

@@ -105,6 +105,8 @@ def receiver_uptime(spark, folder):
 
 
 def classify_messages(spark, folder):
+    """Every position row with its six message-class flags (stable, sender, extended sender, station,
+    extended station, legacy sender)."""
     pos = _t(spark, folder).positions
     return pos.select("ts", "src_call", "dst_call", "receiver", "receiver_ts",
                       P.stable().alias("stable"), P.sender().alias("sender"), P.sender_plus().alias("sender_plus"),
@@ -283,6 +285,7 @@ def label_devices(spark, folder):
 
 
 def label_bearings(spark, folder):
+    """The 16-point compass name of every distinct reception bearing (NULL gives N)."""
     pos = _t(spark, folder).positions
     return pos.select("bearing").distinct().select("bearing", L.compass("bearing").alias("direction"))
 
@@ -389,6 +392,8 @@ def sender_profile(spark, folder):
 
 
 def check_senders(spark, folder):
+    """The ten plausibility verdicts of each sender from its profile: aircraft types against registry and
+    rule, address type, duplicate use, firmware validity and expiry, and registration agreement."""
     prof = sender_profile_of(_t(spark, folder))
     return prof.select("src_call", "address", *[c for c in prof.columns if c.startswith("check_sender_")
                                                 or c.startswith("check_ddb_")])

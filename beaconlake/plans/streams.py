@@ -26,14 +26,19 @@ def _ingest(spark: SparkSession, folder: str, kind: str) -> DataFrame:
 
 
 def ingest_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams position messages into a date-partitioned store, quarantining rows that break the
+    message contract; returns the stored valid rows."""
     return _ingest(spark, folder, "positions")
 
 
 def ingest_statuses(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams status messages into a date-partitioned store, quarantining invalid rows."""
     return _ingest(spark, folder, "statuses")
 
 
 def stream_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Keeps the 5-minute, 15-minute and hourly rollups current from the position stream under their
+    look-back watermarks; returns the stored 5-minute rollup."""
     t = Tables(spark, folder)
     run = scratch_dir(spark, "stream-rollup")
     rollups.stream_rollups(spark, t.path("positions"), f"{run}/store", f"{run}/checkpoint")
