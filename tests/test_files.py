@@ -36,3 +36,17 @@ def test_geojson_polygons_to_parts(spark, tmp_path):
     parts = loaders.load_country_shapes(files.read_geojson_polygons(spark, str(path), "iso_a2_eh"))
     got = sorted((r["iso_a2_eh"], r["part"], r["lon_max"]) for r in parts.collect())
     assert got == [("NA", 0, 4.0), ("QQ", 0, 4.0), ("QQ", 1, 11.0)]
+
+
+def test_time_series_append_partitions_by_date(spark, tmp_path):
+    from beaconlake.sources.sinks import write_time_series
+    from tests.rows import fix, positions
+
+    rows = positions(spark, [fix("FLR0C0C0C", 3600 * h, 10, 10.0, 48.0) for h in range(30)])
+    path = str(tmp_path / "positions")
+    write_time_series(rows, path)
+    write_time_series(rows, path)
+    back = spark.read.parquet(path)
+    assert back.count() == 60
+    assert sorted(r["date"].isoformat() for r in back.select("date").distinct().collect()) == [
+        "2026-06-10", "2026-06-11"]
