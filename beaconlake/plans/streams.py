@@ -37,8 +37,8 @@ def ingest_statuses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Keeps the 5-minute, 15-minute and hourly rollups current from the position stream under their
-    look-back watermarks; returns the stored 5-minute rollup."""
+    """Keeps the 5-minute, 15-minute, hourly and daily rollups current from the position stream under
+    their look-back watermarks; returns the stored 5-minute rollup."""
     t = Tables(spark, folder)
     run = scratch_dir(spark, "stream-rollup")
     rollups.stream_rollups(spark, t.path("positions"), f"{run}/store", f"{run}/checkpoint")

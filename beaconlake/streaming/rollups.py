@@ -10,7 +10,9 @@ are visible right away and the final table equals the batch rollup.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from beaconlake.functions import predicates as P
 from beaconlake.operators import rollups
 from beaconlake.sources.messages import read_messages
 from beaconlake.streaming.store import latest_per_key, read_batches, write_batch
@@ -23,9 +25,26 @@ KEYS = {
     "statistics_dst_call_15m": ["ts", "dst_call", "receiver"],
     "sender_identity_15m": ["ts", "src_call", "original_address"],
     "receiver_setup_1h": ["ts", "src_call"],
+    "positions_sender_1d": ["ts", "src_call", "receiver"],
 }
 
 
+def _sender_1d_stream(stream: DataFrame) -> DataFrame:
+    """The daily sender rollup straight from rows; streaming rejects distinct counts, so the
+    5-minute groups are counted as the size of their set."""
+    rows = stream.filter(P.TRACKED_SENDER_SQL)
+    group = "named_struct('b', floor(unix_micros(ts) / 300000000), 'd', dst_call, 'o', original_address, 'p', plausibility)"
+    return (rows.groupBy(rollups.bucket("1 day").alias("day"), "src_call", "receiver")
+            .agg(F.expr("min(ts) AS ts_first"), F.expr("max(ts) AS ts_last"),
+                 F.expr("max_by(location.lon, ts) AS lon"), F.expr("max_by(location.lat, ts) AS lat"),
+                 F.expr("max_by(altitude, ts) AS altitude"), F.expr("min(distance) AS distance_min"),
+                 F.expr("max(distance) AS distance_max"), F.expr("min(altitude) AS altitude_min"),
+                 F.expr("max(altitude) AS altitude_max"), F.expr("min(normalized_quality) AS normalized_quality_min"),
+                 F.expr("max(normalized_quality) AS normalized_quality_max"), F.expr("count(1) AS messages"),
+                 F.expr(f"CAST(size(collect_set({group})) AS BIGINT) AS buckets_5m"))
+            .withColumnRenamed("day", "ts"))
+
+
 def _aggregations(stream: DataFrame) -> dict[str, DataFrame]:
     def wm(df: DataFrame, grain: str) -> DataFrame:
         return df.withWatermark("ts", LATENESS[grain])
@@ -35,6 +54,7 @@ def _aggregations(stream: DataFrame) -> dict[str, DataFrame]:
         "statistics_dst_call_15m": rollups.statistics_dst_call_15m(wm(stream, "15 minutes")),
         "sender_identity_15m": rollups.sender_identity_15m(wm(stream, "15 minutes")),
         "receiver_setup_1h": rollups.receiver_setup_1h(wm(stream, "1 hour")),
+        "positions_sender_1d": _sender_1d_stream(wm(stream, "1 day")),
     }
 
 

@@ -38,9 +38,12 @@ def _same(a, b):
 
 def test_stream_rollup_equals_batch(spark, split, sf0001, tmp_path):
     stream_rollups.stream_rollups(spark, split["positions"], str(tmp_path / "s"), str(tmp_path / "c"), 1,
-                                  names=["positions_5m"])
+                                  names=["positions_5m", "positions_sender_1d"])
+    pos = Tables(spark, sf0001).positions
     got = stream_rollups.stored_rollup(spark, str(tmp_path / "s"), "positions_5m")
-    _same(got, rollups.positions_5m(Tables(spark, sf0001).positions))
+    _same(got, rollups.positions_5m(pos))
+    daily = stream_rollups.stored_rollup(spark, str(tmp_path / "s"), "positions_sender_1d")
+    _same(daily, rollups.positions_sender_1d(rollups.positions_5m(pos)))
 
 
 def test_stream_change_events_equal_batch(spark, split, sf0001, tmp_path):
