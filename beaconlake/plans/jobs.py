@@ -20,7 +20,7 @@ from beaconlake.operators import changes, flights, profiles, ranking, registry,
 from beaconlake.plans.batch import AS_OF, Registries, station_countries_of
 from beaconlake.session import scratch_dir
 from beaconlake.sources import loaders
-from beaconlake.sources.sinks import merge_by_key, read_table, replace_table
+from beaconlake.sources.sinks import merge_partitions, read_partitioned, read_table, replace_table
 from beaconlake.sources.tables import Tables
 
 
@@ -34,16 +34,24 @@ def _stored(df: DataFrame, table: str) -> DataFrame:
     return read_table(df.sparkSession, table)
 
 
+def _merge_daily(updates: DataFrame, table: str, keys: list[str], policy: str, score: str | None = None,
+                 time_col: str = "ts") -> DataFrame:
+    """Merges into a table partitioned by the UTC day of ``time_col`` (rewriting touched days only)
+    and returns the whole merged table."""
+    merge_partitions(updates.withColumn("day", F.to_date(time_col)), table, keys, "day", policy, score)
+    return read_partitioned(updates.sparkSession, table, "day").drop("day")
+
+
 def flight_logbook_refresh(spark: SparkSession, folder: str, store: str, lo=None, hi=None) -> DataFrame:
     """Positions -> detected events (merged keeping the greater code) -> events located at airports
     (overwritten by key) -> rebuilt logbook."""
     t = Tables(spark, folder)
     airports = _stored(loaders.load_airports(t.waypoints), f"{store}/airports")
     detected = flights.detect_takeoffs(t.positions, lo, hi)
-    merge_by_key(detected, f"{store}/events_takeoff", ["src_call", "receiver_ts"], "greater", score="event")
-    events = read_table(spark, f"{store}/events_takeoff")
-    merge_by_key(flights.match_takeoffs(events, airports), f"{store}/takeoffs", ["src_call", "receiver_ts"], "overwrite")
-    located = read_table(spark, f"{store}/takeoffs")
+    events = _merge_daily(detected, f"{store}/events_takeoff", ["src_call", "receiver_ts"], "greater", "event",
+                          time_col="receiver_ts")
+    located = _merge_daily(flights.match_takeoffs(events, airports), f"{store}/takeoffs", ["src_call", "receiver_ts"],
+                           "overwrite", time_col="receiver_ts")
     return _stored(flights.logbook(located), f"{store}/logbook")
 
 
@@ -105,17 +113,15 @@ def daily_ranking_refresh(spark: SparkSession, folder: str, store: str, lo=None,
     (overwritten) -> rolling receiver ranking (rebuilt)."""
     t = Tables(spark, folder)
     p5m = _day_partitioned(rollups.positions_5m(t.positions), f"{store}/positions_5m")
-    merge_by_key(ranking.records_1d(p5m, lo, hi), f"{store}/records_1d", ["ts", "src_call", "receiver"],
-                 "replace_if_greater", score="distance_max")
-    records = read_table(spark, f"{store}/records_1d")
+    records = _merge_daily(ranking.records_1d(p5m, lo, hi), f"{store}/records_1d", ["ts", "src_call", "receiver"],
+                           "replace_if_greater", "distance_max")
     uptime = rollups.receiver_uptime(rollups.online_receiver_1d(t.statuses))
     daily = ranking.rankings_1d(records, uptime, changes.receiver_position_events(t.positions))
     if lo is not None:
         daily = daily.filter(F.col("ts") >= F.lit(lo))
     if hi is not None:
         daily = daily.filter(F.col("ts") <= F.lit(hi))
-    merge_by_key(daily, f"{store}/rankings_1d", ["ts", "receiver"], "overwrite")
-    rankings = read_table(spark, f"{store}/rankings_1d")
+    rankings = _merge_daily(daily, f"{store}/rankings_1d", ["ts", "receiver"], "overwrite")
     ranked = _stored(ranking.receiver_ranking(rankings, station_countries_of(t)), f"{store}/ranking")
     return ranked.select("ts", "receiver", "iso_a2_eh", "distance_avg", "points", "ranking_global", "ranking_country")
 

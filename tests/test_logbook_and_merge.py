@@ -65,3 +65,22 @@ def test_faithful_switches(spark):
     literal = ranking.records_1d(p5m, faithful=True).collect()[0]
     assert (fixed["distance_min"], fixed["distance_max"]) == (100.0, 900.0)
     assert (literal["distance_min"], literal["distance_max"]) == (900.0, 100.0)
+
+
+def test_partitioned_merge_rewrites_only_touched_days(spark, tmp_path):
+    from beaconlake.sources.sinks import live_partitions, merge_partitions, read_partitioned
+
+    table = str(tmp_path / "records")
+    first = spark.createDataFrame([("2026-06-01", "a", 1.0), ("2026-06-02", "a", 5.0)], "day string, k string, d double")
+    merge_partitions(first, table, ["day", "k"], "day", "replace_if_greater", "d")
+    second = spark.createDataFrame([("2026-06-02", "a", 3.0), ("2026-06-02", "b", 2.0), ("2026-06-03", "a", 9.0)],
+                                   "day string, k string, d double")
+    merge_partitions(second, table, ["day", "k"], "day", "replace_if_greater", "d")
+    live = live_partitions(spark, table)
+    assert live == {"day=2026-06-01": 0, "day=2026-06-02": 1, "day=2026-06-03": 1}
+    rows = sorted((str(r["day"]), r["k"], r["d"]) for r in read_partitioned(spark, table, "day").collect())
+    assert rows == [("2026-06-01", "a", 1.0), ("2026-06-02", "a", 5.0), ("2026-06-02", "b", 2.0),
+                    ("2026-06-03", "a", 9.0)]
+    merge_partitions(second, table, ["day", "k"], "day", "replace_if_greater", "d")
+    again = sorted((str(r["day"]), r["k"], r["d"]) for r in read_partitioned(spark, table, "day").collect())
+    assert again == rows

@@ -81,8 +81,10 @@ def test_ingest_restart_neither_loses_nor_duplicates(spark, split, tmp_path):
 
 def test_flight_logbook_job_is_idempotent(spark, sf0001, tmp_path):
     store = str(tmp_path / "store")
+    from beaconlake.sources.sinks import read_partitioned
+
     first = sorted(jobs.flight_logbook_refresh(spark, sf0001, store).collect(), key=repr)
-    events = sorted(spark.read.parquet(f"{store}/events_takeoff/v=0").collect(), key=repr)
+    events = sorted(read_partitioned(spark, f"{store}/events_takeoff", "day").collect(), key=repr)
     second = sorted(jobs.flight_logbook_refresh(spark, sf0001, store).collect(), key=repr)
     assert first == second
-    assert sorted(spark.read.parquet(f"{store}/events_takeoff/v=1").collect(), key=repr) == events
+    assert sorted(read_partitioned(spark, f"{store}/events_takeoff", "day").collect(), key=repr) == events
