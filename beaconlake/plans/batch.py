@@ -21,7 +21,7 @@ from beaconlake.sources import loaders
 from beaconlake.session import materialize
 from beaconlake.sources.tables import Tables
 
-# Reference time of the reports over the shipped tables.
+# Report time ("now") of the time-relative reports over the shipped tables.
 AS_OF = dt.datetime(2026, 6, 22, tzinfo=dt.timezone.utc)
 
 

@@ -3,8 +3,8 @@
 Each job writes its tables under ``store`` (a folder on shared storage) and
 reads the stored versions back for the next step, so every stage is
 materialised once and a lost executor never recomputes the whole chain.
-Merged tables follow the reference's upsert rules (see
-:func:`beaconlake.sources.sinks.merge_rows`). Rerunning a job on the same
+Merged tables follow the upsert rules of
+:func:`beaconlake.sources.sinks.merge_rows`. Rerunning a job on the same
 input leaves its tables with the same contents.
 
 The ``*_job(spark, folder)`` functions run a job into a new folder inside the

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
+"""Expected-result SQL (DuckDB dialect) for queries whose result plain SQL can state.
 
 Each ``<name>.sql`` file in ``beaconlake/plans/sql`` computes the same rows
 as the query of that name from the raw tables, registered as views under

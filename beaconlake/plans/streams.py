@@ -26,8 +26,8 @@ def _ingest(spark: SparkSession, folder: str, kind: str) -> DataFrame:
 
 
 def ingest_positions(spark: SparkSession, folder: str) -> DataFrame:
-    """Streams position messages into a date-partitioned store, quarantining rows that break the
-    message contract; returns the stored valid rows."""
+    """Streams position messages into a date-partitioned store, quarantining rows that lack a
+    required message field; returns the stored valid rows."""
     return _ingest(spark, folder, "positions")
 
 

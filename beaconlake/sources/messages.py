@@ -1,7 +1,7 @@
 """Ingestion of decoded position and status messages (batch or stream).
 
 Messages are read with their declared schema (never inferred). Rows that
-break the message contract (a NULL in a required field) go to an ``errors``
+lack a required message field (a NULL) go to an ``errors``
 table with the row rendered as JSON; valid rows are appended unchanged to a
 store partitioned by UTC date. Streams write through ``foreachBatch`` with a
 checkpoint, and each micro-batch is written idempotently (keyed by batch id),
