@@ -111,10 +111,13 @@ def stream_change_events(spark: SparkSession, positions_source: str, statuses_so
         (positions_source, "positions", _position_trigger, "position"),
         (positions_source, "positions", _config_trigger, "config"),
     ]
+    # The three logs are independent streams: run them side by side.
+    running = []
     for source, kind, trigger, name in jobs:
         stream = read_messages(spark, source, kind, True, max_files_per_trigger)
-        q = (stream.writeStream.foreachBatch(lambda b, i, trigger=trigger: trigger(b, i, store))
-             .option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start())
+        running.append(stream.writeStream.foreachBatch(lambda b, i, trigger=trigger: trigger(b, i, store))
+                       .option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start())
+    for q in running:
         q.awaitTermination()
     return stored_change_events(spark, store)
 

@@ -61,13 +61,16 @@ def _aggregations(stream: DataFrame) -> dict[str, DataFrame]:
 def stream_rollups(spark: SparkSession, source: str, store: str, checkpoint: str,
                    max_files_per_trigger: int | None = None, names: list[str] | None = None) -> None:
     """Runs the streaming rollups over the files now in ``source`` (available-now trigger)."""
+    running = []
     for name, agg in _aggregations(read_messages(spark, source, "positions", True, max_files_per_trigger)).items():
         if names is not None and name not in names:
             continue
         path = f"{store}/{name}"
-        query = (agg.writeStream.outputMode("update")
-                 .foreachBatch(lambda b, i, path=path: write_batch(b, path, i))
-                 .option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start())
+        running.append(agg.writeStream.outputMode("update")
+                       .foreachBatch(lambda b, i, path=path: write_batch(b, path, i))
+                       .option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start())
+    # The rollups are independent streaming queries over the same source: run them side by side.
+    for query in running:
         query.awaitTermination()
 
 
