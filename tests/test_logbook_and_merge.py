@@ -84,3 +84,30 @@ def test_partitioned_merge_rewrites_only_touched_days(spark, tmp_path):
     merge_partitions(second, table, ["day", "k"], "day", "replace_if_greater", "d")
     again = sorted((str(r["day"]), r["k"], r["d"]) for r in read_partitioned(spark, table, "day").collect())
     assert again == rows
+
+
+def test_ranking_frame_of_31_observed_days(spark):
+    from beaconlake.operators import ranking
+
+    start = dt.datetime(2026, 1, 1, tzinfo=UTC)
+    rows = []
+    for d in range(40):
+        day = start + dt.timedelta(days=d)
+        # Receiver A reports every day (distance d + 1, day 10 disqualified); B only on day 0 keeps day 0 observed.
+        rows.append((day, "A", "S", 1000.0 * (d + 1), 100, d == 10))
+    rows.append((start, "B", "S", 500.0, 50, False))
+    schema = ("ts timestamp, receiver string, src_call string, distance_max double, altitude_max int, "
+              "is_disqualified boolean")
+    rankings = spark.createDataFrame(rows, schema).selectExpr(
+        "*", "ts AS ts_first", "ts AS ts_last", "0D AS distance_min", "0 AS altitude_min",
+        "0D AS normalized_quality_min", "0D AS normalized_quality_max", "1D AS online")
+    countries = spark.createDataFrame([("A", "QX"), ("B", "QX")], "src_call string, iso_a2_eh string")
+    out = {(r["receiver"], r["ts"].day + 31 * (r["ts"].month - 1)): r
+           for r in ranking.receiver_ranking(rankings, countries).collect()}
+    day35 = out[("A", 36)]  # 2026-02-05 is the 36th observed day (index 35)
+    frame = [1000.0 * (d + 1) if d != 10 else 0.0 for d in range(5, 36)]
+    assert abs(day35["distance_avg"] - sum(frame) / 31) < 1e-6
+    assert day35["distance_max"] == max(frame)
+    # B has one day with distance: it scores over the next 30 observed days, averaged over the days so far.
+    assert abs(out[("B", 2)]["distance_avg"] - 250.0) < 1e-9 and ("B", 32) not in out
+    assert out[("A", 36)]["ranking_global"] == 1
