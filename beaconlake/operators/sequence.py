@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beaconlake.session import materialize
+
 CHUNK = "_chunk"
 DEFAULT_CHUNK_SECONDS = 3600
 
@@ -119,28 +121,31 @@ def ordered_positions(df: DataFrame, group: Sequence[str], order: Column, name:
     A window over a whole group would sort it in one task. Here the rows are range-partitioned
     and sorted across tasks, each task's row count gives its offset, and a row's global rank
     minus its group's first rank gives the position; only one small row per task and per group
-    is ever combined.
+    is ever combined. Range bounds are sampled anew for each plan that contains them, so the
+    ranked rows are stored once and everything else is derived from the stored copy.
     """
     group = list(group)
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    by = [*[F.col(c).asc_nulls_first() for c in group], F.col("_o").asc()]
     keyed = df.withColumn("_o", order)
-    ranked = (keyed.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in group], F.col("_o").asc())
-              .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in group], F.col("_o").asc())
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_row", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"),
-                                                                              33)))
+    ranged = keyed.repartitionByRange(partitions, *by) if partitions else keyed.repartitionByRange(*by)
+    first_id = F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    ranked = materialize(ranged.sortWithinPartitions(*by).withColumn("_pid", F.spark_partition_id())
+                         .withColumn("_row", F.monotonically_increasing_id() - first_id))
     sizes = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per task: ordering them needs no partitioning.
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     ranked = ranked.join(F.broadcast(offsets), "_pid").withColumn("_g", F.col("_off") + F.col("_row"))
     # Group keys may be NULL (a pick list without parent), so join on NULL-safe copies.
-    safe = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")).alias(f"_k{i}") for i, c in enumerate(group)]
+    safe = [F.struct(F.col(c)).alias(f"_k{i}") for i, c in enumerate(group)]
     keys = [f"_k{i}" for i in range(len(group))]
     ranked = ranked.select("*", *safe)
-    firsts = ranked.groupBy(*keys).agg(F.min("_g").alias("_g0"))
-    return (ranked.join(firsts, keys)
-            .withColumn(name, (F.col("_g") - F.col("_g0") + 1).cast("int"))
+    if keys:
+        firsts = ranked.groupBy(*keys).agg(F.min("_g").alias("_g0"))
+        ranked = ranked.join(firsts, keys)
+    else:
+        ranked = ranked.withColumn("_g0", F.lit(0))
+    return (ranked.withColumn(name, F.col("_g") - F.col("_g0") + 1)
             .drop("_o", "_pid", "_row", "_off", "_g", "_g0", *keys))
 
 

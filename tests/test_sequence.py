@@ -86,3 +86,17 @@ def test_neighbours_within_reach_match_for_near_rows(spark):
                             for x in ({"_p2": ["_p1"], "_n2": ["_n1"]}.get(c, [])))
                 if near and chain:
                     assert r[c] == ref[c], (c, r["ts"])
+
+
+def test_ordered_positions_hold_over_many_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from beaconlake.operators.sequence import ordered_positions
+
+    n = 400_000
+    df = spark.range(0, n, 1, 7).select((F.col("id") * 7919 % n).alias("v"))
+    got = ordered_positions(df.withColumn("g", F.when(F.col("v") % 3 > 0, F.lit("x"))), ["g"], F.col("v"), "pos", 9)
+    expected = F.when(F.col("g").isNull(), F.floor(F.col("v") / 3) + 1).otherwise(
+        F.floor(F.col("v") / 3) * 2 + F.col("v") % 3)
+    assert got.count() == n
+    assert got.where(F.col("pos") != expected).count() == 0
