@@ -110,7 +110,7 @@ def _sample(docs: DataFrame, labels: DataFrame, rows: int, seed: int) -> DataFra
 
 
 def _vocabulary(sample: DataFrame, size: int) -> list[bytes]:
-    """The words whose presence tells most about the label, by the chi-square measure."""
+    """The words that most clearly mark bad documents, by the chi-square measure."""
 
     @pandas_udf("array<binary>")
     def different(texts: pd.Series) -> pd.Series:
@@ -121,6 +121,7 @@ def _vocabulary(sample: DataFrame, size: int) -> list[bytes]:
               .groupBy("word").agg(F.count("*").alias("n"), F.sum("y").alias("good")).where("n >= 5"))
     share = good / max(1, total)
     off = F.pow(F.col("good") - F.col("n") * F.lit(share), F.lit(2)) / (F.col("n") * F.lit(max(1e-9, share * (1 - share))))
+    counts = counts.where(F.col("good") < F.col("n") * F.lit(share))  # a short text isn't bad for lack of common words
     best = counts.withColumn("off", off).where(F.col("off") >= SIGNIFICANT).orderBy(F.desc("off"), "word").limit(size)
     return [bytes(r.word) for r in best.collect()]
 
