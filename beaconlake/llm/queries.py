@@ -9,6 +9,7 @@ from beaconlake.llm.chat import format_chats, read_chats
 from beaconlake.llm.decontaminate import benchmark_hits
 from beaconlake.llm.mixing import mix_sources
 from beaconlake.llm.quality import classify_quality
+from beaconlake.llm.repeats import remove_repeats
 from beaconlake.llm.simhash import simhash_groups
 from beaconlake.llm.token_counts import count_tokens
 from beaconlake.llm.token_store import read_tokens, write_tokens
@@ -75,3 +76,11 @@ def url_verdicts(pages: DataFrame, redirects: DataFrame) -> DataFrame:
     """Judges all pages by the collection's URL rules."""
     rules = pages.sparkSession.createDataFrame(URL_RULES, "host string, path string, decision string")
     return filter_urls(pages, rules, redirects)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What stays of each document without passages of 100 bytes or more that occur earlier."""
+    cleaned = remove_repeats(Tables(spark, sf_dir).documents)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    return cleaned.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                          F.sha2("kept", 256).alias("kept_sha256"))
