@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from beaconlake.llm.common import limit_batches
 
-PIECE = 36  # bytes of the pieces that bring equal passages together
+PIECE = 28  # bytes of the pieces that bring equal passages together
 CHUNK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -130,34 +130,39 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id"
             found = [(doc_id, *run) for doc_id, text in zip(frame.doc_id, frame.text, strict=True)
                      for run in anchors(text, length)]
             if found:
-                ids, *runs = zip(*found, strict=True)
-                anchor, start, n = map(np.concatenate, runs)
-                yield pd.DataFrame({"anchor": anchor, "doc_id": np.repeat(ids, [len(r) for r in runs[0]]), "start": start, "n": n})
+                ids, anchor, start, _ = zip(*found, strict=True)
+                yield pd.DataFrame({"anchor": np.concatenate(anchor), "doc_id": np.repeat(ids, [len(a) for a in anchor]),
+                                    "start": np.concatenate(start)})
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = [(r["anchor"], doc_id, r["start"], text[r["start"]: r["start"] + r["n"] + length - 1])
-                    for doc_id, text, runs in zip(frame.doc_id, frame.text, frame.runs, strict=True) if runs is not None
-                    for r in runs]
-            rows = [r for r in rows if len(r[3]) >= length]
+            rows = []
+            for doc_id, text, starts in zip(frame.doc_id, frame.text, frame.starts, strict=True):
+                for anchor, start, n in anchors(text, length) if starts is not None else ():
+                    shared = np.isin(start, starts)
+                    rows += [(a, doc_id, s, text[s: s + m + length - 1])
+                             for a, s, m in zip(anchor[shared].tolist(), start[shared].tolist(), n[shared].tolist(), strict=True)]
             yield pd.DataFrame(rows, columns=["anchor", "doc_id", "start", "passage"])
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
+        held = None
         for frame in frames:  # an anchor's passages may go on in the next frame
-            if len(frame):
-                last = int(np.searchsorted(frame.anchor, frame.anchor.iloc[-1]))
-                if last or (held and held[-1].anchor.iloc[-1] != frame.anchor.iloc[0]):
-                    if done := [f for f in (*held, frame[:last]) if len(f)]:
-                        yield repeated_strings(pd.concat(done), length)
-                    held = []
-                held.append(frame[last:])
-        if held:
-            yield repeated_strings(pd.concat(held), length)
-
-    runs = texts.where("doc_id is not null").mapInPandas(find, "anchor long, doc_id long, start long, n int")
+            frame = frame if held is None else pd.concat([held, frame])
+            # A passage that an earlier one equals repeats as a whole, so only different ones are held and sorted.
+            again = frame.passage.duplicated()
+            whole = frame[again]
+            yield pd.DataFrame({"doc_id": whole.doc_id, "start": whole.start, "end": whole.start + whole.passage.str.len()})
+            frame = frame[~again]
+            last = int(np.searchsorted(frame.anchor, frame.anchor.iloc[-1])) if len(frame) else 0
+            if last:
+                yield repeated_strings(frame[:last], length)
+            held = frame[last:]
+        if held is not None and len(held):
+            yield repeated_strings(held, length)
+
+    runs = texts.where("doc_id is not null").mapInPandas(find, "anchor long, doc_id long, start int")
     runs = runs.withColumn("found", F.count("*").over(Window.partitionBy("anchor"))).where("found > 1")
-    runs = runs.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("runs"))
+    runs = runs.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
     # Both joins deal the texts out alike, so Spark writes them to a shuffle once.
     passages = texts.join(runs.hint("merge"), "doc_id", "left").mapInPandas(
         cut, "anchor long, doc_id long, start long, passage binary")
