@@ -4,9 +4,8 @@ The registration rules and address blocks are short fixed lists (a few
 hundred rows for the whole world), while devices and senders grow with the
 network. Both matches therefore avoid nested-loop joins:
 
-* rules become literal anchored patterns inside one expression (each compiled
-  once per task) that yields the indices of the matching rules, followed by an
-  equi-join on the index;
+* rules and distinct registrations are equi-joined on their first characters
+  before a pattern is tried;
 * address blocks are cut into fixed address bins and equi-joined on the bin.
 """
 
@@ -19,8 +18,8 @@ from pyspark.sql import functions as F
 
 from beaconlake.functions import labels as L
 
-# Upper bound on the rule list folded into one expression.
-MAX_RULES = 5000
+# Patterns that begin with two plain characters, of which neither is optional or repeated.
+FIXED_START = "^[A-Za-z0-9]{2}(?![?*+{])"
 # Width of the address bins used for the block range join.
 ADDRESS_BIN = 4096
 # Plausible registration shape: a short prefix, a hyphen and a suffix, or a US-style N number.
@@ -29,34 +28,22 @@ REGISTRATION_SHAPE = "[A-Z0-9]{1,2}-[A-Z0-9]{3,4}|N[A-Z0-9]{1,5}"
 MASKED_REGISTRATION = "^[DF]-[Xx].{3}$"
 
 
-def _rules_indexed(rules: DataFrame) -> list[tuple[int, str]]:
-    rows = rules.select("regex").distinct().limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} distinct registration patterns")
-    return sorted(enumerate(sorted(r["regex"] for r in rows if r["regex"] is not None)))
-
-
-def _literal(text: str) -> str:
-    """A raw SQL string literal (backslashes kept as written)."""
-    if "'" in text:
-        raise ValueError(f"registration pattern with a quote: {text!r}")
-    return f"r'{text}'"
-
-
 def match_registration_rule(devices: DataFrame, rules: DataFrame, col: str = "registration") -> DataFrame:
     """Left join of devices to every rule whose pattern matches the whole registration
     (case-sensitive, untrimmed). Adds registration_iso2, registration_regex,
     registration_aircraft_types and registration_description; a device matching two rules
-    gives two rows."""
-    patterns = _rules_indexed(rules)
-    tests = ", ".join(f"CASE WHEN {col} RLIKE {_literal('^(?:' + p + ')$')} THEN {i} END" for i, p in patterns)
-    hits = f"CASE WHEN {col} IS NOT NULL THEN array_compact(array({tests})) END" if patterns else "CAST(NULL AS ARRAY<INT>)"
-    indexed = devices.selectExpr("*", f"explode_outer({hits}) AS _rule")
-    lookup = rules.sparkSession.createDataFrame([(i, p) for i, p in patterns], "_rule int, _regex string")
-    rule_rows = rules.join(lookup, rules["regex"] == lookup["_regex"]).selectExpr(
-        "_rule", "iso2 AS registration_iso2", "regex AS registration_regex",
-        "aircraft_types AS registration_aircraft_types", "description AS registration_description")
-    return indexed.join(F.broadcast(rule_rows), "_rule", "left").drop("_rule")
+    gives two rows.
+
+    Distinct registrations meet only rules that start with the same two characters, and the rules
+    without a fixed beginning."""
+    fixed = F.col("regex").rlike(FIXED_START) & ~F.col("regex").contains("|")
+    keyed = rules.selectExpr("iso2 AS registration_iso2", "regex AS registration_regex",
+                             "aircraft_types AS registration_aircraft_types", "description AS registration_description",
+                             "regex").withColumn("_start", F.when(fixed, F.substring("regex", 1, 2)).otherwise(""))
+    own = devices.select(F.col(col).alias("_own")).where("_own IS NOT NULL").distinct()
+    own = own.withColumn("_start", F.explode(F.array_distinct(F.array(F.lit(""), F.substring("_own", 1, 2)))))
+    matched = own.join(keyed, "_start").where("_own RLIKE concat('^(?:', regex, ')$')").drop("_start", "regex")
+    return devices.join(matched, F.col(col) == F.col("_own"), "left").drop("_own")
 
 
 def match_address_block(devices: DataFrame, blocks: DataFrame, col: str = "address") -> DataFrame:
@@ -150,7 +137,7 @@ def label_devices(senders: DataFrame, blocks: DataFrame) -> DataFrame:
     # Blocks do not overlap, so at most one matches; keep the smallest lower limit to be safe.
     one = located.groupBy("src_call").agg(F.expr(
         "min_by(named_struct('address', address, 'address_type', address_type, 'aircraft_type', aircraft_type, "
-        "'iso2', icao24bit_iso2), icao24bit_lower_limit) AS _r"))
+        "'iso2', icao24bit_iso2), coalesce(icao24bit_lower_limit, -1)) AS _r"))
     return one.selectExpr("src_call", f"{L.address_hex_sql('_r.address')} AS address_hex",
                           f"{L.address_type_sql('_r.address_type')} AS address_type_label",
                           f"{L.aircraft_type_sql('_r.aircraft_type')} AS aircraft_type_label",

@@ -39,7 +39,8 @@ def _merge_daily(updates: DataFrame, table: str, keys: list[str], policy: str, s
     """Merges into a table partitioned by the UTC day of ``time_col`` (rewriting touched days only)
     and returns the whole merged table."""
     merge_partitions(updates.withColumn("day", F.to_date(time_col)), table, keys, "day", policy, score)
-    return read_partitioned(updates.sparkSession, table, "day").drop("day")
+    merged = read_partitioned(updates.sparkSession, table, "day")
+    return updates.limit(0) if merged is None else merged.drop("day")
 
 
 def flight_logbook_refresh(spark: SparkSession, folder: str, store: str, lo=None, hi=None) -> DataFrame:

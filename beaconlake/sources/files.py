@@ -102,8 +102,8 @@ def ingest_spectrum_scans(spark: SparkSession, folder: str) -> tuple[DataFrame,
     ok = named.filter("_ok")
     lines = F.filter(F.split(F.decode("content", "UTF-8"), "\r?\n"), lambda s: F.length(F.trim(s)) > 0)
     spectrum = F.transform(lines, lambda s: F.struct(
-        F.trim(F.split(s, ",")[2]).try_cast("float").alias("freq"),
-        F.trim(F.split(s, ",")[6]).try_cast("float").alias("power")))
+        F.trim(F.get(F.split(s, ","), F.lit(2))).try_cast("float").alias("freq"),
+        F.trim(F.get(F.split(s, ","), F.lit(6))).try_cast("float").alias("power")))
     accepted = ok.select(
         F.regexp_extract("name", SCAN_NAME, 1).alias("receiver"),
         F.regexp_extract("name", SCAN_NAME, 2).try_cast("float").alias("gain"),

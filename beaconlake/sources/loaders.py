@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HEX = "^[0-9A-Fa-f]+$"
+HEX = "^0*[0-9A-Fa-f]{1,8}$"
 
 
 def hex_sql(col: str) -> str:
-    """Hexadecimal text (either case) to INT; NULL when it is not hexadecimal."""
-    return f"CASE WHEN {col} RLIKE '{HEX}' THEN CAST(CAST(conv({col}, 16, 10) AS BIGINT) AS INT) END"
+    """Hexadecimal text (either case) to INT; NULL when it is not hexadecimal or too large."""
+    return f"CASE WHEN {col} RLIKE '{HEX}' THEN try_cast(try_cast(conv({col}, 16, 10) AS BIGINT) AS INT) END"
 
 
 def hex_to_int(col: str) -> Column:

@@ -104,7 +104,8 @@ def _write_batch(batch: DataFrame, batch_id: int, kind: str, store: str) -> None
     (valid.withColumn("date", F.to_date("ts")).withColumn("batch", F.lit(batch_id))
      .write.mode("overwrite").partitionBy("batch", "date").option("partitionOverwriteMode", "dynamic")
      .parquet(f"{store}/{kind}"))
-    (errors.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch")
+    (errors.withColumn("kind", F.lit(kind)).withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+     .partitionBy("kind", "batch")
      .option("partitionOverwriteMode", "dynamic").parquet(f"{store}/errors"))
 
 
@@ -126,7 +127,9 @@ def stored_messages(spark: SparkSession, store: str, kind: str) -> DataFrame:
 
 
 def stored_errors(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(f"{store}/errors")
+    """The quarantined rows of all kinds; none if every message was valid."""
+    schema = "ts timestamp, raw_message string, error_message string, kind string, batch int"
+    return spark.read.schema(schema).parquet(f"{store}/errors")
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

@@ -61,6 +61,8 @@ def _trigger(batch: DataFrame, batch_id: int, store: str, airports: DataFrame) -
               .drop("_lo", "_hi"))
     write_batch(events, f"{store}/events", batch_id)
     current = resolved_events(spark, store)
+    if current is None:
+        return
     located = flights.match_takeoffs(current, airports)
     replace_table(located, f"{store}/takeoffs")
     replace_table(flights.logbook(read_table(spark, f"{store}/takeoffs")), f"{store}/logbook")
@@ -74,4 +76,6 @@ def stream_logbook(spark: SparkSession, source: str, airports: DataFrame, store:
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     events = resolved_events(spark, store)
+    if events is None:
+        return spark.createDataFrame([], "src_call string, receiver_ts timestamp, event smallint")
     return events.select("src_call", "receiver_ts", "event")

@@ -21,6 +21,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     if not exists(spark, path):
         return None
+    if spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(
+            "pathGlobFilter", "*.parquet").load(path).select("path").isEmpty():
+        return None  # batches without rows leave no files
     df = spark.read.parquet(path)
     return df if before is None else df.filter(F.col("batch") < before)
 

@@ -6,76 +6,32 @@ from beaconlake.operators import flights
 from beaconlake.sources.sinks import merge_rows
 from tests.rows import at, fix, naive, positions
 
-# A synthetic takeoff roll: four slow fixes, then five fast ones, all under 30 s and 500 m apart.
-TIMES = [0, 20, 40, 60, 62, 64, 65, 67, 68]
-SPEEDS = [0, 0, 0, 13, 44, 57, 57, 57, 55]
-LONS = [10.0, 10.0, 10.0, 10.00008, 10.0005, 10.0012, 10.0016, 10.0024, 10.0028]
-
-
-@pytest.fixture(scope="module")
-def roll(spark):
-    return positions(spark, [fix("FLR0A0B0C", t, s, x, 48.0) for t, s, x in zip(TIMES, SPEEDS, LONS)])
-
-
-def _arrival(i: int):
-    return at(TIMES[i - 1] + 1.8)
-
-
-def _events(spark, roll, first: int, last: int):
-    return flights.detect_takeoffs(roll, lo=_arrival(first), hi=_arrival(last))
-
-
-STEPS = [  # (first fix, last fix, stored code afterwards)
-    (1, 2, None),
-    (1, 4, None),
-    (4, 5, 0),
-    (3, 5, 2),
-    (3, 6, 4),
-    (3, 7, 6),
-    (1, 9, 6),
-    (4, 9, 6),
-]
-
-
-def test_stepped_ranges_raise_the_stored_code(spark, roll):
-    stored = None
-    for first, last, expected in STEPS:
-        detected = _events(spark, roll, first, last)
-        stored = merge_rows(stored, detected, ["src_call", "receiver_ts"], "greater", score="event")
-        stored = spark.createDataFrame(stored.collect(), stored.schema)
-        rows = stored.collect()
-        if expected is None:
-            assert rows == [], (first, last)
-        else:
-            assert len(rows) == 1, (first, last)
-            assert rows[0]["event"] == expected, (first, last)
-            assert rows[0]["receiver_ts"] == naive(at(TIMES[4]))
-
-
-def test_last_step_alone_detects_the_short_tier(spark, roll):
-    rows = _events(spark, roll, 4, 9).collect()
-    assert [(r["receiver_ts"], r["event"]) for r in rows] == [(naive(at(TIMES[4])), 0)]
-
-
-def _burst(spark):
-    # A delayed burst: seven senders, every fix arriving within two seconds of each other,
-    # spanning several minutes of event time.
-    rows = []
-    for k in range(4):
-        for i in range(12):
-            rows.append(fix(f"FLR00000{k}", 5 * i, k % 6, 11.0 + 0.01 * k, 47.0 + 0.00001 * i, lag=400 - 5 * i))
-    patterns = {"FLR0000L1": [35, 28, 15, 3, 0], "FLR0000T1": [0, 26, 48, 55, 57], "FLR0000F1": [26, 29, 33, 37, 38]}
-    for j, (call, speeds) in enumerate(patterns.items()):
-        for i, s in enumerate(speeds):
-            rows.append(fix(call, 100 + 4 * i, s, 12.0 + 0.1 * j + 0.0003 * i, 46.5, altitude=1930 + 1240 * (j == 2),
-                            lag=300 - 4 * i + 0.1 * j))
-    return positions(spark, rows)
-
-
-def test_delayed_burst(spark):
-    got = {(r["src_call"], r["event"]) for r in flights.detect_takeoffs(_burst(spark)).collect()}
-    # The in-flight pattern is reported as a takeoff too; only the airport altitude band removes it.
-    assert got == {("FLR0000L1", 7), ("FLR0000T1", 6), ("FLR0000F1", 6)}
+LINKED, APART = 10, 60  # seconds between fixes
+
+
+def _roll(spark, speeds, gaps=(LINKED,) * 4):
+    times = [sum(gaps[:i]) for i in range(len(speeds))]
+    return positions(spark, [fix("FLR0B1B2B", t, s, 9.5 + 0.001 * i, 47.5)
+                             for i, (t, s) in enumerate(zip(times, speeds, strict=True))])
+
+
+@pytest.mark.parametrize("speeds, landing", [((8, 14, 36, 44, 52), 0), ((60, 45, 18, 12, 4), 1), ((29, 29, 30, 30, 30), 0),
+                                             ((22, 22, 21, 21, 21), 1)])
+@pytest.mark.parametrize("gaps, code", [((LINKED, LINKED, LINKED, LINKED), 6), ((LINKED, LINKED, LINKED, APART), 4),
+                                        ((LINKED, LINKED, APART, LINKED), 2), ((APART, LINKED, APART, LINKED), 0)])
+def test_code_follows_the_longest_linked_run(spark, speeds, landing, gaps, code):
+    rows = flights.detect_takeoffs(_roll(spark, speeds, gaps)).collect()
+    assert [(r["receiver_ts"], r["event"]) for r in rows] == [(naive(at(gaps[0] + gaps[1])), code + landing)]
+
+
+def test_later_fixes_raise_the_stored_code(spark):
+    roll, stored, codes = _roll(spark, (8, 14, 36, 44, 52)), None, []
+    for last in (20, 30, 40, 20):
+        detected = flights.detect_takeoffs(roll, hi=at(last + 5))
+        merged = merge_rows(stored, detected, ["src_call", "receiver_ts"], "greater", score="event")
+        stored = spark.createDataFrame(merged.collect(), merged.schema)
+        codes += [r["event"] for r in stored.collect()]
+    assert codes == [2, 4, 6, 6]
 
 
 def test_gap_of_exactly_30_seconds_is_not_linked(spark):
