@@ -14,7 +14,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, ShortType, StringType, StructField, StructType
 
@@ -170,28 +170,34 @@ IP_QUOTA = 10
 RECEIVER_QUOTA = 5
 
 
+def _accepted_in_day_before(attempts: DataFrame, accepted: DataFrame, key: str, name: str) -> DataFrame:
+    """(key, ts, name): uploads accepted for ``key`` in the 24 hours before each attempt.
+
+    An accepted upload counts 1 from its own time on and -1 from a day later, so the figure is a running sum
+    over time: hourly totals give the sum of all earlier hours, and only the attempt's own hour is summed row
+    by row. No history row is paired with an attempt, and a busy key is spread over its hours.
+    """
+    at = F.unix_micros("ts")
+    steps = F.array(F.struct(at.alias("at"), F.lit(1).alias("step")),
+                    F.struct((at + 86_400_000_000).alias("at"), F.lit(-1).alias("step")))
+    rows = accepted.select(key, F.explode(steps).alias("s")).select(key, "s.at", "s.step", F.lit(None).cast("timestamp").alias("ts"))
+    rows = rows.unionByName(attempts.select(key, at.alias("at"), F.lit(0).alias("step"), "ts").distinct())
+    rows = rows.where(F.col(key).isNotNull()).withColumn("hour", F.floor(F.col("at") / 3_600_000_000))
+    earlier = Window.partitionBy(key).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = rows.groupBy(key, "hour").agg(F.sum("step").alias("net")).select(
+        key, "hour", F.coalesce(F.sum("net").over(earlier), F.lit(0)).alias("before"))
+    own_hour = Window.partitionBy(key, "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    summed = rows.withColumn("within", F.coalesce(F.sum("step").over(own_hour), F.lit(0))).where("ts is not null")
+    return summed.join(hours, [key, "hour"]).select(key, "ts", (F.col("before") + F.col("within")).alias(name))
+
+
 def admit_uploads(candidates: DataFrame, accepted: DataFrame, receivers: DataFrame) -> DataFrame:
     """Verdict per upload (upload_id, ip_address, receiver, ts): IP quota, then receiver quota, then
     unknown receiver, else OK. ``accepted`` holds earlier accepted uploads (ip_address, receiver, ts);
-    the 24-hour look-back is an equi-join on (key, day) for this and the previous day plus a time filter,
-    so history never joins as a whole."""
-    day = F.floor(F.unix_seconds("ts") / 86400)
-    hist = accepted.select("ip_address", "receiver", F.col("ts").alias("_hts"),
-                           F.explode(F.array(day, day + 1)).alias("_day"))
-    cand = candidates.withColumn("_day", day)
-
-    def count_by(col: str) -> DataFrame:
-        # The count depends only on (key, time), so repeated attempts each get the same, exact count.
-        keys = cand.select(col, "ts", "_day").distinct()
-        h = hist.select(col, "_hts", "_day")
-        counted = (keys.join(h, [col, "_day"])
-                   .filter((F.col("_hts") >= F.col("ts") - F.expr("INTERVAL 24 HOURS")) & (F.col("_hts") < F.col("ts")))
-                   .groupBy(col, "ts").agg(F.count(F.lit(1)).alias(f"_{col}_n")))
-        return counted
-
+    those of the 24 hours before an upload count towards its quotas."""
     known = receivers.select(F.col("src_call").alias("receiver")).distinct().withColumn("_known", F.lit(True))
-    out = (cand.join(count_by("ip_address"), ["ip_address", "ts"], "left")
-           .join(count_by("receiver"), ["receiver", "ts"], "left")
+    out = (candidates.join(_accepted_in_day_before(candidates, accepted, "ip_address", "_ip_address_n"), ["ip_address", "ts"], "left")
+           .join(_accepted_in_day_before(candidates, accepted, "receiver", "_receiver_n"), ["receiver", "ts"], "left")
            .join(known, "receiver", "left"))
     ip_n = F.coalesce(F.col("_ip_address_n"), F.lit(0))
     rx_n = F.coalesce(F.col("_receiver_n"), F.lit(0))

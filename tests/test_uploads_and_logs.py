@@ -26,6 +26,22 @@ def test_quotas_and_unknown_receivers(spark):
                    4: "REJECTED: UNKNOWN RECEIVER", 5: "OK"}
 
 
+def test_quota_counts_match_plain_counting(spark):
+    # Made-up uploads: times at and around whole hours and exactly one day apart, repeated ones included.
+    times = [T + dt.timedelta(hours=h, microseconds=u) for h in (-49, -25, -24, -23.5, -3, -1, 0, 0, 1, 24) for u in (-1, 0, 1)]
+    history = [(f"10.0.0.{i % 2}", f"Rx{i % 3}", t) for i, t in enumerate(times)]
+    attempts = [(i, f"10.0.0.{i % 3}", f"Rx{i % 4}", t) for i, t in enumerate(times)]
+    rows = files.admit_uploads(
+        spark.createDataFrame(attempts, "upload_id int, ip_address string, receiver string, ts timestamp"),
+        spark.createDataFrame(history, "ip_address string, receiver string, ts timestamp"),
+        spark.createDataFrame([("Rx0",)], "src_call string")).collect()
+    got = {r["upload_id"]: (r["ip_uploads_24h"], r["receiver_uploads_24h"]) for r in rows}
+    day = dt.timedelta(days=1)
+    assert got == {i: (sum(h[0] == ip and t - day <= h[2] < t for h in history),
+                       sum(h[1] == receiver and t - day <= h[2] < t for h in history))
+                   for i, ip, receiver, t in attempts}
+
+
 def test_access_log_selections(spark):
     # Made-up access log lines.
     lines = spark.createDataFrame([
