@@ -207,8 +207,18 @@ SETUP_FIELDS = ["antenna", "filter", "amplifier", "dongle"]
 SETUP_EXTRA = ["club", "email", "website", "note"]
 
 
+def station_setups(stations: DataFrame, setup_1h: DataFrame, static_setups: DataFrame) -> DataFrame:
+    """(src_call, setup fields) of each station: its latest beaconed setup as a whole, else the static list's
+    antenna, filter, amplifier and dongle."""
+    beacon = setup_1h.groupBy("src_call").agg(F.max_by(F.struct(*SETUP_FIELDS, *SETUP_EXTRA), "ts").alias("beacon"))
+    static = static_setups.select(F.col("receiver").alias("src_call"), F.struct(
+        *SETUP_FIELDS, *[F.lit(None).cast("string").alias(c) for c in SETUP_EXTRA]).alias("static"))
+    return (stations.select("src_call").join(beacon, "src_call", "left").join(static, "src_call", "left")
+            .select("src_call", F.coalesce("beacon", "static").alias("setup")).select("src_call", "setup.*"))
+
+
 def receiver_profile(receivers: DataFrame, countries: DataFrame, week: DataFrame, grades: DataFrame,
-                     setup_1h: DataFrame, airports: DataFrame, static_setups: DataFrame | None = None) -> DataFrame:
+                     setup_1h: DataFrame, airports: DataFrame, static_setups: DataFrame) -> DataFrame:
     """One row per station with version and platform: snapshot, country, nearest airport (shown
     within 2.5 km), seven-day figures, grades and the latest setup. A beaconed setup (latest hour
     with any setup line) replaces all four static setup fields."""
@@ -218,22 +228,10 @@ def receiver_profile(receivers: DataFrame, countries: DataFrame, week: DataFrame
     near = near.select("lon", "lat", F.when(close, F.col("airport_name")).alias("airport_name"),
                        F.when(close, F.col("airport_iso2")).alias("airport_iso2"),
                        F.when(close, F.col("distance")).alias("airport_distance"))
-    beacon = setup_1h.groupBy("src_call").agg(
-        F.max_by(F.struct(*SETUP_FIELDS, *SETUP_EXTRA), "ts").alias("_s"))
     out = (r.join(countries.select("src_call", "iso_a2_eh"), "src_call", "left")
            .join(week, "src_call", "left")
            .join(grades.drop("range_distance", "cpu_temp", "rf_corr", "reboots", "server_changes", "altitude_changes",
                              "location_changes"), "src_call", "left")
            .join(near, ["lon", "lat"], "left")
-           .join(beacon, "src_call", "left"))
-    if static_setups is not None:
-        out = out.join(static_setups.select(F.col("receiver").alias("src_call"),
-                                            *[F.col(c).alias(f"_static_{c}") for c in SETUP_FIELDS]),
-                       "src_call", "left")
-    else:
-        for c in SETUP_FIELDS:
-            out = out.withColumn(f"_static_{c}", F.lit(None).cast("string"))
-    has_beacon = F.col("_s").isNotNull()
-    setup = [F.when(has_beacon, F.col("_s")[c]).otherwise(F.col(f"_static_{c}")).alias(c) for c in SETUP_FIELDS]
-    keep = [c for c in out.columns if not c.startswith("_")]
-    return out.select(*keep, *setup, *[F.col("_s")[c].alias(c) for c in SETUP_EXTRA], L.flag("iso_a2_eh").alias("flag"))
+           .join(station_setups(r, setup_1h, static_setups), "src_call", "left"))
+    return out.withColumn("flag", L.flag("iso_a2_eh"))

@@ -203,8 +203,11 @@ def relative_bearing_15m(positions: DataFrame) -> DataFrame:
     return _sector_rollup(_sector_rows(positions), sector)
 
 
-def sender_identity_15m(positions: DataFrame) -> DataFrame:
-    """15-minute identity per (src_call, original_address): last position and device configuration."""
+def sender_identity_15m(positions: DataFrame, with_times: bool = False) -> DataFrame:
+    """15-minute identity per (src_call, original_address): last position and device configuration.
+
+    ``with_times`` adds ``version_at``, the time of the last version, which merging buckets needs.
+    """
     rows = positions.filter(P.tracked_sender())
     has_sw = "software_version IS NOT NULL"
     return (
@@ -223,6 +226,7 @@ def sender_identity_15m(positions: DataFrame) -> DataFrame:
             last_where("software_version", has_sw).alias("software_version"),
             last_where("hardware_version", has_sw).alias("hardware_version"),
             F.count(F.lit(1)).alias("messages"),
+            *([F.expr(f"max(CASE WHEN {has_sw} THEN ts END)").alias("version_at")] if with_times else []),
         )
         .withColumnRenamed("bucket", "ts")
     )
@@ -263,8 +267,11 @@ def statistics_dst_call_15m(positions: DataFrame) -> DataFrame:
 SETUP_KEYS = ["antenna", "filter", "amplifier", "dongle", "club", "email", "website", "note"]
 
 
-def receiver_setup_1h(positions: DataFrame) -> DataFrame:
-    """Hourly pivot of the ``key: value`` setup lines stations announce in their beacons."""
+def receiver_setup_1h(positions: DataFrame, with_times: bool = False) -> DataFrame:
+    """Hourly pivot of the ``key: value`` setup lines stations announce in their beacons.
+
+    ``with_times`` adds the time of each value as ``<key>_at``, which merging buckets needs.
+    """
     prefixes = [f"{k}: " for k in SETUP_KEYS]
     any_key = " OR ".join(f"startswith(unparsed, '{p}')" for p in prefixes)
     rows = positions.filter(f"{P.STATION_X_SQL} AND unparsed IS NOT NULL AND ({any_key})")
@@ -272,6 +279,8 @@ def receiver_setup_1h(positions: DataFrame) -> DataFrame:
     for key, prefix in zip(SETUP_KEYS, prefixes):
         aggs.append(last_where(f"substring(unparsed, {len(prefix) + 1})", f"startswith(unparsed, '{prefix}')")
                     .alias(key))
+        if with_times:
+            aggs.append(F.expr(f"max(CASE WHEN startswith(unparsed, '{prefix}') THEN ts END)").alias(f"{key}_at"))
     return rows.groupBy(bucket("1 hour").alias("bucket"), "src_call").agg(*aggs).withColumnRenamed("bucket", "ts")
 
 
@@ -321,22 +330,30 @@ def statuses_receiver_1d(s15m: DataFrame) -> DataFrame:
     return _daily_statuses(s15m.filter(P.station()), true_times=True)
 
 
-def online_receiver_1d(statuses: DataFrame) -> DataFrame:
-    """Per station and day: status messages, distinct 5-minute buckets and mean delivery latency (s)."""
-    rows = statuses.filter(P.station())
+def online_5m(statuses: DataFrame) -> DataFrame:
+    """Per station and 5 minutes: status messages, and the sum (microseconds) and number of delivery latencies."""
     latency = F.unix_micros("ts") - F.unix_micros("receiver_ts")
-    per_5m = rows.groupBy(bucket("5 minutes").alias("b5"), "src_call").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.sum(latency).alias("latency_sum"),
-        F.count(latency).alias("latency_n"),
-    )
+    return (statuses.filter(P.station()).groupBy(bucket("5 minutes").alias("bucket"), "src_call")
+            .agg(F.count(F.lit(1)).alias("messages"), F.sum(latency).alias("latency_sum"),
+                 F.count(latency).alias("latency_n"))
+            .withColumnRenamed("bucket", "ts"))
+
+
+def online_1d(per_5m: DataFrame) -> DataFrame:
+    """Daily totals of :func:`online_5m`: messages, buckets with messages, and mean latency (s)."""
     return (
-        per_5m.groupBy(bucket("1 day", "b5").alias("ts"), "src_call")
+        per_5m.groupBy(bucket("1 day").alias("day"), "src_call")
         .agg(F.sum("messages").alias("messages"), F.count(F.lit(1)).alias("buckets_5m"),
              (F.sum("latency_sum") / F.sum("latency_n") / F.lit(1e6)).alias("latency"))
+        .withColumnRenamed("day", "ts")
     )
 
 
+def online_receiver_1d(statuses: DataFrame) -> DataFrame:
+    """Per station and day: status messages, distinct 5-minute buckets and mean delivery latency (s)."""
+    return online_1d(online_5m(statuses))
+
+
 def receiver_uptime(online_1d: DataFrame) -> DataFrame:
     """Uptime relative to the day's best station: ``buckets_5m / max(buckets_5m)`` per day."""
     best = online_1d.groupBy("ts").agg(F.max("buckets_5m").alias("_best"))

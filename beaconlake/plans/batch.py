@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from beaconlake.functions import labels as L
 from beaconlake.functions import predicates as P
-from beaconlake.operators import changes, flights, profiles, ranking, registry, reports, rollups, snapshots, spatial
+from beaconlake.operators import changes, coverage, flights, profiles, ranking, registry, reports, rollups, snapshots, spatial
 from beaconlake.sources import loaders
 from beaconlake.session import materialize
 from beaconlake.sources.tables import Tables
@@ -403,7 +403,8 @@ def receiver_profile_of(t: Tables) -> DataFrame:
     recv = receivers_of(t)
     week = week_of(t)
     return profiles.receiver_profile(recv, station_countries_of(t), week, profiles.grade_receivers(recv, week, AS_OF),
-                                     rollups.receiver_setup_1h(t.positions), airports_of(t))
+                                     rollups.receiver_setup_1h(t.positions), airports_of(t),
+                                     loaders.load_receiver_setups(t.receiver_setups))
 
 
 def receiver_profile(spark, folder):
@@ -460,3 +461,14 @@ def registry_report(spark, folder):
 
 def airport_traffic_1d(spark, folder):
     return reports.airport_traffic_1d(located_of(_t(spark, folder)))
+
+
+# ---- receivers: coverage and outages ---------------------------------------------------
+
+
+def receiver_coverage_grid(spark, folder):
+    return coverage.receiver_coverage_grid(_t(spark, folder).positions)
+
+
+def receiver_outages(spark, folder):
+    return coverage.receiver_outages(_t(spark, folder).statuses, AS_OF)

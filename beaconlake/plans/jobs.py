@@ -13,13 +13,15 @@ session's checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconlake.operators import changes, flights, profiles, ranking, registry, rollups, snapshots, spatial
 from beaconlake.plans.batch import AS_OF, Registries, station_countries_of
 from beaconlake.session import scratch_dir
-from beaconlake.sources import loaders
+from beaconlake.sources import history, loaders, service_logs
 from beaconlake.sources.sinks import merge_partitions, read_partitioned, read_table, replace_table
 from beaconlake.sources.tables import Tables
 
@@ -103,7 +105,8 @@ def receiver_profile_refresh(spark: SparkSession, folder: str, store: str) -> Da
     countries = spatial.assign_country(recv.select("src_call", "lon", "lat"),
                                        loaders.load_country_shapes(t.country_shapes))
     profile = profiles.receiver_profile(recv, countries, week, profiles.grade_receivers(recv, week, AS_OF),
-                                        rollups.receiver_setup_1h(t.positions), loaders.load_airports(t.waypoints))
+                                        rollups.receiver_setup_1h(t.positions), loaders.load_airports(t.waypoints),
+                                        loaders.load_receiver_setups(t.receiver_setups))
     replace_table(profile, f"{store}/receivers_joined")
     return recv.select("src_call", "ts_last_sender", "messages_sender", "ts_last_position", "lon", "lat",
                        "ts_last_status", "version", "platform")
@@ -127,6 +130,49 @@ def daily_ranking_refresh(spark: SparkSession, folder: str, store: str, lo=None,
     return ranked.select("ts", "receiver", "iso_a2_eh", "distance_avg", "points", "ranking_global", "ranking_country")
 
 
+def receiver_setup_refresh(spark: SparkSession, folder: str, store: str) -> DataFrame:
+    """Static setup list (replaced as a whole) -> current setup of each station with version and platform."""
+    t = Tables(spark, folder)
+    static = _stored(loaders.load_receiver_setups(t.receiver_setups), f"{store}/receiver_setups")
+    stations = snapshots.receivers(t.positions, t.statuses).where("version is not null and platform is not null")
+    setups = profiles.station_setups(stations, rollups.receiver_setup_1h(t.positions), static)
+    return setups.select("src_call", *[F.col(c).alias(f"setup_{c}") for c in rollups.SETUP_KEYS])
+
+
+def service_log_report(spark: SparkSession, folder: str, store: str) -> DataFrame:
+    """Log lines -> unreadable ones set aside in ``<store>/unreadable`` -> hourly report."""
+    typed = service_logs.typed_lines(Tables(spark, folder).service_log_lines)
+    replace_table(typed.where("ts is null").select("source", "line"), f"{store}/unreadable")
+    return service_logs.service_log_1h(typed)
+
+
+def cluster_history(spark: SparkSession, folder: str, store: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Messages stored by day -> days that ended a day or more before ``as_of`` clustered by station -> what is stored."""
+    parts = []
+    for kind in ("positions", "statuses"):
+        table = f"{store}/{kind}"
+        history.append_messages(Tables(spark, folder).read(kind), table)
+        history.cluster_days(spark, table, (as_of - dt.timedelta(days=1)).date())
+        stored = history.stored_history(spark, table)
+        if stored is None:
+            stored = Tables(spark, folder).read(kind).selectExpr("*", "to_date(ts) AS day", "false AS clustered")
+        parts.append(history.describe_history(stored).select(F.lit(kind).alias("kind"), "day", "src_call", "clustered",
+                                                              "messages", "ts_first", "ts_last"))
+    return parts[0].unionByName(parts[1])
+
+
+def receiver_setup_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    return receiver_setup_refresh(spark, folder, scratch_dir(spark, "receiver-setups"))
+
+
+def service_log_1h_job(spark: SparkSession, folder: str) -> DataFrame:
+    return service_log_report(spark, folder, scratch_dir(spark, "service-logs"))
+
+
+def cluster_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    return cluster_history(spark, folder, scratch_dir(spark, "history"))
+
+
 def flight_logbook_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     return flight_logbook_refresh(spark, folder, scratch_dir(spark, "flight-logbook"))
 

@@ -132,6 +132,11 @@ def load_hardware_models(raw: DataFrame) -> DataFrame:
     return raw.selectExpr("try_cast(hwver AS INT) AS hwver", "devtype", "manufacturer", "model")
 
 
+def load_receiver_setups(raw: DataFrame) -> DataFrame:
+    """Static antenna, filter, amplifier and dongle per receiver; texts stay as they are, also empty ones."""
+    return raw.select("receiver", "antenna", "filter", "amplifier", "dongle")
+
+
 def load_country_shapes(raw: DataFrame, key: str = "iso_a2_eh") -> DataFrame:
     """One row per polygon part with its rings (outer first) and the outer ring's bounding box."""
     parts = raw.select(F.col(key).cast("string").alias(key), F.posexplode("geom").alias("part", "rings"))

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ["positions", "statuses", "device_registry", "aircraft_registry", "pilot_devices", "device_file_lines",
           "waypoints", "registration_rules", "address_blocks", "firmware_releases", "hardware_models",
-          "country_shapes"]
+          "country_shapes", "service_log_lines"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from beaconlake.operators import changes, flights, rollups
-from beaconlake.plans import jobs
+from beaconlake.plans import batch, jobs
 from beaconlake.sources import loaders, messages
 from beaconlake.sources.tables import Tables
+from beaconlake.streaming import buckets
 from beaconlake.streaming import changes as stream_changes
 from beaconlake.streaming import logbook as stream_logbook
 from beaconlake.streaming import rollups as stream_rollups
+from tests.compare import assert_same_rows, spark_rows
 
 
 def _split(src: str, dst: str, parts: int) -> str:
@@ -88,3 +90,21 @@ def test_flight_logbook_job_is_idempotent(spark, sf0001, tmp_path):
     second = sorted(jobs.flight_logbook_refresh(spark, sf0001, store).collect(), key=repr)
     assert first == second
     assert sorted(read_partitioned(spark, f"{store}/events_takeoff", "day").collect(), key=repr) == events
+
+
+STREAMED = {"positions": (buckets.POSITION_BUCKETS, buckets.reception_rollups), "statuses": (buckets.STATUS_BUCKETS, buckets.status_rollups)}
+
+
+@pytest.mark.parametrize("kind", STREAMED)
+def test_merged_buckets_equal_the_batch_rollups_in_any_order_and_after_a_restart(spark, data_root, tmp_path, kind):
+    """Rows come shuffled over several triggers and two runs, so every bucket is merged many times."""
+    states, read = STREAMED[kind]
+    source, store = str(tmp_path / "in"), str(tmp_path / "store")
+    rows = spark.read.parquet(os.path.join(data_root, "sf0.001", f"{kind}.parquet")).withColumn("half", F.expr("pmod(hash(ts), 2)"))
+    for half in (0, 1):
+        rows.where(f"half = {half}").drop("half").repartition(3, "ts").write.mode("append").parquet(source)
+        buckets.stream_buckets(spark, source, kind, states, store, str(tmp_path / "checkpoint"), max_files_per_trigger=2)
+    for name, kept in read(rows, store).items():
+        batch_rows = getattr(batch, name)(spark, os.path.join(data_root, "sf0.001"))
+        got = kept.select(*batch_rows.columns)
+        assert_same_rows(spark_rows(got), spark_rows(batch_rows), context=name)
