@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from beaconlake.functions import predicates as P
 from beaconlake.functions.geo import FEET_TO_METRES, great_circle_sql
 from beaconlake.operators.sequence import neighbours, neighbours_within, running_index
-from beaconlake.operators.spatial import nearest_airport
+from beaconlake.operators.spatial import nearest_airport, point_in_polygons
+from beaconlake.operators.terrain import ground_heights
+from beaconlake.session import materialize
 
 # Detection thresholds in km/h (the same for all aircraft types), compared in knots.
 TAKEOFF_KMH = 55.0
@@ -109,6 +111,23 @@ def match_takeoffs(events: DataFrame, airports: DataFrame) -> DataFrame:
             .selectExpr("src_call", "receiver_ts", "course", "event", "airport_name", "airport_iso2"))
 
 
+def off_field_landings(events: DataFrame, airports: DataFrame, terrain: DataFrame, countries: DataFrame) -> DataFrame:
+    """Landings at ground height whose nearest airport is ``AIRPORT_RADIUS_M`` or more away, with that airport and
+    the country (smallest code if several contain the point).
+
+    ``countries`` are polygon parts (see ``load_country_shapes``). Landings without location, altitude or known
+    ground height are left out.
+    """
+    landings = events.filter("event % 2 = 1 AND altitude IS NOT NULL")
+    low = (f"altitude * {FEET_TO_METRES} BETWEEN ground - {AIRPORT_BELOW_M} AND ground + {AIRPORT_ABOVE_M}")
+    landings = materialize(landings.join(ground_heights(landings, terrain), ["lon", "lat"]).filter(low))
+    near = nearest_airport(landings, airports).select("lon", "lat", "airport_name", F.col("distance").alias("airport_distance"))
+    away = landings.join(near, ["lon", "lat"], "left").filter(f"coalesce(airport_distance >= {AIRPORT_RADIUS_M}, true)")
+    country = point_in_polygons(landings, countries).groupBy("lon", "lat").agg(F.min("iso_a2_eh").alias("iso_a2_eh"))
+    return away.join(country, ["lon", "lat"], "left").select(
+        "src_call", "receiver_ts", "lon", "lat", "event", "ground", "airport_name", "airport_distance", "iso_a2_eh")
+
+
 def _hh_mm(minutes: Column) -> Column:
     return F.format_string("%02d:%02d", F.floor(minutes / 60).cast("int"), (minutes % 60).cast("int"))
 

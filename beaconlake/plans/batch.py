@@ -472,3 +472,12 @@ def receiver_coverage_grid(spark, folder):
 
 def receiver_outages(spark, folder):
     return coverage.receiver_outages(_t(spark, folder).statuses, AS_OF)
+
+
+# ---- terrain --------------------------------------------------------------------------
+
+
+def off_field_landings(spark, folder):
+    t = _t(spark, folder)
+    return flights.off_field_landings(flights.detect_takeoffs(t.positions), airports_of(t), t.map_data.where("kind = 'terrain'"),
+                                      loaders.load_country_shapes(t.country_shapes))
