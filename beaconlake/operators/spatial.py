@@ -8,7 +8,6 @@
   airport density.
 * Point in polygon: polygon edges are copied to the latitude bands they span;
   a point joins the edges of its band and counts ray crossings per ring.
-* Raster lookup: a point's tile key is computed and equi-joined to the tiles.
 """
 
 from __future__ import annotations
@@ -154,39 +153,3 @@ def assign_timezone(airports: DataFrame, zones: DataFrame, key: str = "tzid") ->
             .groupBy("lon", "lat").agg(F.min(key).alias("_tz")))
     return (base.join(hits, ["lon", "lat"], "left")
             .withColumn("tzid", F.coalesce(F.col("_tz"), F.col("tzid"))).drop("_tz"))
-
-
-def fill_elevation(positions: DataFrame, tiles: DataFrame, lo=None, hi=None) -> DataFrame:
-    """Fills NULL ``elevation`` of positions that have a location with the raster pixel under the point.
-
-    ``tiles`` rows (see ``load_elevation_tiles``): x0, y0 (west and south
-    edges), dx, dy (pixel size), width, height, values (row-major from the
-    north edge, NULL for void). Full tiles lie on one regular grid, so a
-    point's tile key is computed and equi-joined; ``lo``/``hi`` bound ``ts``.
-    """
-    # Grid geometry from one full tile: tile size and origin offset (degrees).
-    g = tiles.orderBy(F.col("width").desc(), F.col("height").desc(), "x0", "y0").select(
-        "x0", "y0", "dx", "dy", "width", "height").first()
-    if g is None:
-        return positions
-    tw, th = g["width"] * g["dx"], g["height"] * g["dy"]
-    ox, oy = g["x0"] % tw, g["y0"] % th
-    keyed = tiles.select(F.round((F.col("x0") - F.lit(ox)) / F.lit(tw)).cast("long").alias("_tx"),
-                         F.round((F.col("y0") - F.lit(oy)) / F.lit(th)).cast("long").alias("_ty"),
-                         "x0", "y0", "dx", "dy", "width", "height", "values")
-    need = F.col("elevation").isNull() & F.col("location").isNotNull()
-    if lo is not None:
-        need = need & (F.col("ts") >= F.lit(lo))
-    if hi is not None:
-        need = need & (F.col("ts") <= F.lit(hi))
-    lon, lat = F.col("location.lon"), F.col("location.lat")
-    todo = (positions.withColumn("_need", need)
-            .withColumn("_tx", F.when(need, F.floor((lon - F.lit(ox)) / F.lit(tw)).cast("long")))
-            .withColumn("_ty", F.when(need, F.floor((lat - F.lit(oy)) / F.lit(th)).cast("long"))))
-    joined = todo.join(keyed, ["_tx", "_ty"], "left")
-    col = F.floor((lon - F.col("x0")) / F.col("dx")).cast("int")
-    row = F.floor((F.col("y0") + F.col("height") * F.col("dy") - lat) / F.col("dy")).cast("int")
-    inside = (col >= 0) & (col < F.col("width")) & (row >= 0) & (row < F.col("height"))
-    value = F.when(inside, F.try_element_at(F.col("values"), row * F.col("width") + col + 1))
-    return (joined.withColumn("elevation", F.when(F.col("_need"), value.cast("int")).otherwise(F.col("elevation")))
-            .drop("_tx", "_ty", "_need", "x0", "y0", "dx", "dy", "width", "height", "values"))

@@ -37,3 +37,20 @@ def ground_heights(points: DataFrame, terrain: DataFrame) -> DataFrame:
     value = "CAST(conv(hex(substring(heights, column * 2 + 1, 2)), 16, 10) AS INT)"
     return (placed.join(rows, ["file", "row"]).selectExpr("lon", "lat", f"{value} AS v")
             .selectExpr("lon", "lat", "if(v >= 32768, v - 65536, v) AS ground").where(f"ground <> {VOID}"))
+
+
+def fill_elevation(positions: DataFrame, terrain: DataFrame, lo=None, hi=None) -> DataFrame:
+    """Fills NULL ``elevation`` of positions that have a location with the ground height there, if it is known.
+
+    ``lo``/``hi`` bound ``ts``. Rows that need no height bypass the join.
+    """
+    need = F.expr("elevation IS NULL AND location.lon IS NOT NULL AND location.lat IS NOT NULL")
+    if lo is not None:
+        need = need & (F.col("ts") >= F.lit(lo))
+    if hi is not None:
+        need = need & (F.col("ts") <= F.lit(hi))
+    need = F.coalesce(need, F.lit(False))
+    todo = positions.where(need).withColumn("_lon", F.col("location.lon")).withColumn("_lat", F.col("location.lat"))
+    heights = ground_heights(todo.selectExpr("_lon AS lon", "_lat AS lat"), terrain).selectExpr("lon AS _lon", "lat AS _lat", "ground AS _ground")
+    filled = todo.join(heights, ["_lon", "_lat"], "left").withColumn("elevation", F.col("_ground")).select(*positions.columns)
+    return filled.unionByName(positions.where(~need))

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from beaconlake.functions import labels as L
 from beaconlake.functions import predicates as P
-from beaconlake.operators import changes, coverage, flights, profiles, ranking, registry, reports, rollups, snapshots, spatial
-from beaconlake.sources import loaders
+from beaconlake.operators import changes, coverage, flights, profiles, ranking, registry, reports, rollups, snapshots, spatial, terrain
+from beaconlake.sources import files, loaders
 from beaconlake.session import materialize
 from beaconlake.sources.tables import Tables
 
@@ -477,7 +477,27 @@ def receiver_outages(spark, folder):
 # ---- terrain --------------------------------------------------------------------------
 
 
+def terrain_of(t: Tables) -> DataFrame:
+    return t.map_data.where("kind = 'terrain'")
+
+
+def load_elevation_tiles(spark, folder):
+    return files.load_elevation_tiles(terrain_of(_t(spark, folder)).withColumnRenamed("name", "path"))
+
+
+def fill_elevation(spark, folder):
+    t = _t(spark, folder)
+    return terrain.fill_elevation(t.positions, terrain_of(t)).select(
+        "ts", "src_call", "receiver", "receiver_ts", "location.lon", "location.lat", "elevation")
+
+
+def assign_timezone(spark, folder):
+    t = _t(spark, folder)
+    zones = t.map_data.where("kind = 'timezone'").withColumnRenamed("name", "tzid")
+    return spatial.assign_timezone(airports_of(t), loaders.load_country_shapes(zones, "tzid"))
+
+
 def off_field_landings(spark, folder):
     t = _t(spark, folder)
-    return flights.off_field_landings(flights.detect_takeoffs(t.positions), airports_of(t), t.map_data.where("kind = 'terrain'"),
+    return flights.off_field_landings(flights.detect_takeoffs(t.positions), airports_of(t), terrain_of(t),
                                       loaders.load_country_shapes(t.country_shapes))

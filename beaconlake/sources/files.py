@@ -45,6 +45,8 @@ def _cut_tiles(batches, tile: int):
                 continue
             lat0 = int(m.group(2)) * (1 if m.group(1).upper() == "N" else -1)
             lon0 = int(m.group(4)) * (1 if m.group(3).upper() == "E" else -1)
+            if len(content) % 2:
+                continue
             grid = np.frombuffer(content, dtype=">i2")
             n = int(round(np.sqrt(grid.size)))
             if n * n != grid.size or n < 2:
@@ -64,17 +66,16 @@ def _cut_tiles(batches, tile: int):
         yield pd.DataFrame(out, columns=TILE_SCHEMA.fieldNames())
 
 
-def load_elevation_tiles(spark: SparkSession, folder: str, tile: int = 100) -> DataFrame:
-    """Cuts every ``.hgt`` grid of ``folder`` into ``tile`` x ``tile`` pixel tiles (one row each).
+def load_elevation_tiles(grids: DataFrame, tile: int = 100) -> DataFrame:
+    """Cuts every ``.hgt`` grid (``path``, ``content``) into ``tile`` x ``tile`` pixel tiles (one row each).
 
     Cells are big-endian int16 metres, rows from the north edge; -32768 (void) becomes NULL.
     ``x0``/``y0`` are the tile's west and south edges in degrees. A grid's last row and
-    column repeat its neighbours' first ones and are left out, so when the grid side minus
-    one is a multiple of ``tile`` (1200 for 3-arc-second files) all tiles lie on one regular
-    grid, as :func:`beaconlake.operators.spatial.fill_elevation` expects.
+    column repeat its neighbours' first ones and are left out. Files with another name or shape give no
+    tiles; :func:`beaconlake.operators.terrain.rejected_files` lists them. Read a folder of grids with
+    Spark's ``binaryFile`` source.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.hgt").load(folder).select("path", "content")
-    return files.mapInPandas(lambda it: _cut_tiles(it, tile), TILE_SCHEMA)
+    return grids.where("content IS NOT NULL").select("path", "content").mapInPandas(lambda it: _cut_tiles(it, tile), TILE_SCHEMA)
 
 
 # ---- uploads ------------------------------------------------------------------------
