@@ -156,24 +156,38 @@ def grade_receivers(receivers: DataFrame, week: DataFrame, as_of) -> DataFrame:
     )
 
 
+def _with_check_inputs(senders: DataFrame, joined_registry: DataFrame, aircraft: DataFrame, pilots: DataFrame,
+                       hexfile: DataFrame, firmware: DataFrame, duplicates: DataFrame) -> DataFrame:
+    """Senders with what their verdicts compare: the four registries, firmware expiry and duplicate use."""
+    fw = firmware.select(F.col("version").alias("_fw"), F.col("expiry_date").alias("flarm_expiry_date"))
+    dup = duplicates.select(F.col("address").alias("_dup_address")).filter(F.col("_dup_address").isNotNull()).distinct()
+    return (registry.with_registries(senders, joined_registry, aircraft, pilots, hexfile)
+            .join(fw, F.col("software_version") == F.col("_fw"), "left")
+            .join(dup, F.col("address") == F.col("_dup_address"), "left")
+            .withColumn("_duplicate", F.col("_dup_address").isNotNull()))
+
+
+def check_senders(senders: DataFrame, joined_registry: DataFrame, aircraft: DataFrame, pilots: DataFrame,
+                  hexfile: DataFrame, firmware: DataFrame, duplicates: DataFrame, as_of) -> DataFrame:
+    """The plausibility verdicts of each sender, without the rest of its profile."""
+    judged = _with_check_inputs(senders, joined_registry, aircraft, pilots, hexfile, firmware, duplicates)
+    return judged.selectExpr("src_call", "address", "check_ddb_registration_aircraft_type",
+                             *registry.sender_verdicts_sql(f"to_date(TIMESTAMP '{_iso(as_of)}')"))
+
+
 def sender_profile(senders: DataFrame, joined_registry: DataFrame, aircraft: DataFrame, pilots: DataFrame,
                    hexfile: DataFrame, hardware: DataFrame, firmware: DataFrame, duplicates: DataFrame,
                    activity: DataFrame, airports: DataFrame, as_of) -> DataFrame:
     """One row per sender: snapshot, four registries, hardware and firmware, last takeoff airport,
     30-day records, nearest airport, resolved identity, ten verdicts and the privacy class."""
-    base = registry.with_registries(senders, joined_registry, aircraft, pilots, hexfile)
+    base = _with_check_inputs(senders, joined_registry, aircraft, pilots, hexfile, firmware, duplicates)
     hw = hardware.select(F.col("hwver").alias("hardware_version_key"), F.col("devtype").alias("flarm_hardware_devtype"),
                          F.col("manufacturer").alias("flarm_hardware_manufacturer"),
                          F.col("model").alias("flarm_hardware_model"))
-    fw = firmware.select(F.col("version").alias("_fw"), F.col("expiry_date").alias("flarm_expiry_date"))
-    dup = duplicates.select(F.col("address").alias("_dup_address")).filter(F.col("_dup_address").isNotNull()).distinct()
     near = nearest_airport(senders, airports).select(
         "lon", "lat", "airport_name", "airport_code", "airport_iso2", F.col("distance").alias("airport_distance"),
         F.col("azimuth").alias("airport_radial"))
     out = (base.join(hw, F.col("hardware_version").cast("int") == F.col("hardware_version_key"), "left")
-           .join(fw, F.col("software_version") == F.col("_fw"), "left")
-           .join(dup, F.col("address") == F.col("_dup_address"), "left")
-           .withColumn("_duplicate", F.col("_dup_address").isNotNull())
            .join(activity.select("src_call", F.col("last_airport_name").alias("takeoff_airport_name"),
                                  F.col("last_airport_iso2").alias("takeoff_airport_iso2"),
                                  F.col("distance_min").alias("records_distance_min"),

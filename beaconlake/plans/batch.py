@@ -392,11 +392,11 @@ def sender_profile(spark, folder):
 
 
 def check_senders(spark, folder):
-    """The ten plausibility verdicts of each sender from its profile: aircraft types against registry and
+    """The ten plausibility verdicts of each sender: aircraft types against registry and
     rule, address type, duplicate use, firmware validity and expiry, and registration agreement."""
-    prof = sender_profile_of(_t(spark, folder))
-    return prof.select("src_call", "address", *[c for c in prof.columns if c.startswith("check_sender_")
-                                                or c.startswith("check_ddb_")])
+    t = _t(spark, folder)
+    r = Registries(t)
+    return profiles.check_senders(senders_of(t), r.joined(), r.aircraft, r.pilots, r.hexfile, r.firmware, duplicate_ids_of(t), AS_OF)
 
 
 def receiver_profile_of(t: Tables) -> DataFrame:
