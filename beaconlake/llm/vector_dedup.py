@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from beaconlake.llm.common import connected_components, limit_batches, spanning_links, stored
 from beaconlake.operators.sequence import ordered_positions
 
-KEY_BITS = 32
+KEY_BITS = 62
 TILE_ROWS = 2048
+SETTLED = 0.01  # mean share of a group that a round may still add for the search to end
 _USABLE = ("size(v) > 0 and exists(v, x -> x <> 0) and not exists(v, x -> x is null or isnan(x) or "
            "abs(x) = double('infinity'))")
 
@@ -24,13 +25,13 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _sort_keys(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
+def _sort_keys(vectors: DataFrame, passes: int, seed: list[int]) -> DataFrame:
     """(id, dim, keys): for each pass the signs of random projections, concatenated to one number."""
 
     def keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for dim, rows in frame.groupby(frame.v.str.len()):
-                planes = np.random.default_rng([seed, dim]).standard_normal((dim, passes * KEY_BITS))
+                planes = np.random.default_rng([*seed, dim]).standard_normal((dim, passes * KEY_BITS))
                 signs = (_unit(rows.v) @ planes > 0).reshape(-1, passes, KEY_BITS)
                 packed = signs @ (1 << np.arange(KEY_BITS - 1, -1, -1, dtype=np.int64))
                 yield pd.DataFrame({"id": rows.id, "dim": dim, "keys": list(packed)})
@@ -38,7 +39,7 @@ def _sort_keys(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
     return vectors.select("id", "v").mapInPandas(keys, "id long, dim int, keys array<long>")
 
 
-def _window_links(vectors: DataFrame, cosine: float, passes: int, window: int, seed: int) -> DataFrame:
+def _window_links(vectors: DataFrame, cosine: float, passes: int, window: int, seed: list[int]) -> DataFrame:
     """Links (a, b) that connect vectors found within ``window`` places of each other in any pass."""
     keys = _sort_keys(vectors, passes, seed).select("id", "dim", F.posexplode("keys").alias("pass", "key"))
     placed = ordered_positions(keys, ["pass", "dim"], F.struct("key", "id"), "place")
@@ -59,15 +60,58 @@ def _window_links(vectors: DataFrame, cosine: float, passes: int, window: int, s
     return tiled.groupBy("dim", "pass", "tile").applyInPandas(compare, "a long, b long")
 
 
-def _count_links(members: DataFrame, cosine: float) -> DataFrame:
-    """(id, others): how many rows each vector of a component links with, by comparing the whole component.
+def _tile_pairs(vectors: DataFrame, group: str) -> DataFrame:
+    """Rows of each ``group``, cut into parts of about ``TILE_ROWS`` vectors, once for each pair (i, j) of parts."""
+    cuts = vectors.groupBy(group).agg(F.ceil(F.count("*") / TILE_ROWS).alias("cuts"))
+    cut = vectors.join(cuts, group).withColumn("cut", F.expr("pmod(hash(id), cuts)"))
+    pairs = cut.withColumn("other", F.explode(F.expr("sequence(0, int(cuts) - 1)")))
+    return pairs.selectExpr(group, "least(cut, other) as i", "greatest(cut, other) as j", "cut", "id", "copies", "v")
+
+
+def _all_links(vectors: DataFrame, cosine: float) -> DataFrame:
+    """Links (a, b) that connect all vectors within the threshold, by comparing each one with all others."""
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        x, ids, first = _unit(rows.v), rows.id.to_numpy(), (rows.cut == rows.i).to_numpy()
+        if rows.i.iloc[0] == rows.j.iloc[0]:
+            i, j = np.nonzero(np.triu(x @ x.T >= cosine, 1))
+        else:
+            i, j = np.nonzero(x[first] @ x[~first].T >= cosine)
+            i, j = np.flatnonzero(first)[i], np.flatnonzero(~first)[j]
+        i, j = spanning_links(i, j, len(ids))
+        return pd.DataFrame({"a": ids[i], "b": ids[j]})
 
-    Components are cut into parts of about ``TILE_ROWS`` vectors and compared part by part.
+    pairs = _tile_pairs(vectors.withColumn("dim", F.size("v")), "dim")
+    return pairs.groupBy("dim", "i", "j").applyInPandas(compare, "a long, b long")
+
+
+def _added_share(before: DataFrame, after: DataFrame) -> float:
+    """The mean share of a component's vectors in ``after`` that its largest part in ``before`` lacks."""
+    parts = (after.join(before.withColumnRenamed("component", "old"), "node", "left")
+             .groupBy("component", "old").agg(F.count("*").alias("n")))
+    kept = F.coalesce(F.max(F.when(F.col("old").isNotNull(), F.col("n"))), F.lit(0)) / F.sum("n")
+    return parts.groupBy("component").agg((1 - kept).alias("added")).agg(F.avg("added")).first()[0] or 0.0
+
+
+def _linked(vectors: DataFrame, cosine: float, passes: int, window: int, seed: int) -> DataFrame:
+    """(node, component) of all vectors that link with others.
+
+    Each round makes as many passes as all rounds before it, until one adds next to nothing. Once a
+    round would cost as much as comparing every vector with all others, that is done instead.
     """
-    cuts = members.groupBy("component").agg(F.ceil(F.count("*") / TILE_ROWS).alias("cuts"))
-    cut = members.join(cuts, "component").withColumn("cut", F.expr("pmod(hash(id), cuts)"))
-    pairs = cut.withColumn("other", F.explode(F.expr("sequence(0, int(cuts) - 1)")))
-    pairs = pairs.selectExpr("component", "least(cut, other) as i", "greatest(cut, other) as j", "cut", "id", "copies", "v")
+    total, done, linked = vectors.count(), 0, None
+    while total > 8 * window * max(passes, done):
+        links = _window_links(vectors, cosine, max(passes, done), window, [seed, done])
+        links = links if linked is None else links.union(linked.select("node", "component"))
+        now = stored(connected_components(links), "linked")
+        if linked is not None and _added_share(linked, now) <= SETTLED:
+            return now
+        done, linked = done + max(passes, done), now
+    return connected_components(_all_links(vectors, cosine))
+
+
+def _count_links(members: DataFrame, cosine: float) -> DataFrame:
+    """(id, others): how many rows each vector of a component links with, by comparing the whole component."""
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         x, copies, first = _unit(rows.v), rows.copies.to_numpy(), (rows.cut == rows.i).to_numpy()
@@ -80,7 +124,7 @@ def _count_links(members: DataFrame, cosine: float) -> DataFrame:
             others[first], others[~first] = near @ copies[~first], copies[first] @ near
         return pd.DataFrame({"id": rows.id, "others": others})
 
-    return (pairs.groupBy("component", "i", "j").applyInPandas(count, "id long, others long")
+    return (_tile_pairs(members, "component").groupBy("component", "i", "j").applyInPandas(count, "id long, others long")
             .groupBy("id").agg(F.sum("others").alias("others")))
 
 
@@ -93,8 +137,9 @@ def vector_groups(vectors: DataFrame, cosine: float = 0.95, passes: int = 16, wi
     ``window``; pairs that pass the check are united over all passes. Links are then counted within
     whole components, so groups larger than the window lose none.
 
-    A pair at the threshold shares a hash with probability ``1 - acos(cosine) / pi``; more passes or
-    a wider window raise the share of pairs found. Vectors that are NULL, empty, zero or hold NULL
+    Where many vectors point the same way, a pass finds fewer pairs. So ``passes`` are only the first
+    round: as many again follow until the groups stop growing, and where that would cost more than
+    comparing all vectors with each other, those are compared (:func:`_linked`). Vectors that are NULL, empty, zero or hold NULL
     or non-finite numbers link with nothing, nor do vectors of different length. Equal vectors link
     with each other. An empty table gives no rows.
     """
@@ -103,7 +148,7 @@ def vector_groups(vectors: DataFrame, cosine: float = 0.95, passes: int = 16, wi
     rows = rows.withColumn("v", F.expr(f"case when {_USABLE} then v end"))
     distinct = stored(rows.where("v is not null").groupBy("v").agg(F.min("vec_id").alias("id"),
                                                                    F.count("*").alias("copies")), "vectors")
-    linked = connected_components(_window_links(distinct, cosine, passes, window, seed))
+    linked = _linked(distinct, cosine, passes, window, seed)
     members = stored(linked.join(distinct, F.col("node") == F.col("id")).drop("node"), "members")
     found = members.select("id", "component").join(_count_links(members, cosine), "id")
     named = (distinct.join(found, "id", "left")

@@ -30,6 +30,19 @@ def test_vector_groups_find_all_links(spark):
     assert all(got[i] == (0, i, True) for i, _ in odd)
 
 
+def test_vectors_that_lean_the_same_way_keep_their_links(spark):
+    rng = np.random.default_rng(4)
+    unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    x = unit(0.92 * unit(rng.standard_normal(32)) + 0.39 * unit(rng.standard_normal((3000, 32))))
+    x[300:600] = unit(x[:300] + 0.27 * unit(rng.standard_normal((300, 32))))
+    near = x @ x.T >= 0.95
+    assert near.sum() > len(x) + 500
+    for passes, window, share in ((2, 100, 1.0), (8, 40, 0.97)):  # ends by comparing all; by passes that add nothing
+        got = vector_groups(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"),
+                            passes=passes, window=window).agg(F.sum("n_links")).first()[0]
+        assert share * (near.sum() - len(x)) <= got <= near.sum() - len(x)
+
+
 def test_rules_reach_aliases(spark):
     link = '<LINK href="{}" rel=canonical>'
     pages = spark.createDataFrame([
