@@ -22,6 +22,8 @@ from beaconlake.session import scratch_dir
 from beaconlake.sources.tables import Tables
 
 GOOD = 0.5
+# Tells rows apart that have no id or share one; in order of id, rows without one last.
+ROW_KEY = "struct(doc_id is null as no_id, doc_id, sha2(cast(coalesce(text, '') as binary), 256) as text)"
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,21 +33,23 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each SimHash group: the one with the smallest id. Of rows with the same id one stays."""
-    groups = simhash_groups(docs)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id"])
+    """One document of each SimHash group: the one with the smallest id. Of rows with the same id and text one stays."""
+    keyed = docs.withColumn("_key", F.expr(ROW_KEY))
+    others = simhash_groups(keyed, id_column="_key").where("doc_id <> component_id")
+    others = others.select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(others, "_key", "left_anti").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
-    return docs.where(F.size(benchmark_hits(docs, Tables(spark, sf_dir).benchmark)["items"]) == 0)
+    return docs.where(F.size(benchmark_hits(docs, Tables(spark, sf_dir).benchmark)["starts"]) == 0)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the weighted mix of sources takes them."""
-    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    own = docs.join(copies.withColumnRenamed("doc_id", "_id"), F.expr("doc_id <=> _id"))
+    keyed = docs.withColumn("_key", F.expr(ROW_KEY))
+    copies = mix_sources(keyed, id_column="_key").groupBy(F.col("doc_id").alias("_key")).agg(F.max("copies").alias("_copies"))
+    own = keyed.join(copies.where("_copies > 0"), "_key")
     return own.withColumn("_copy", F.explode(F.expr("sequence(1, int(_copies))"))).select(*docs.columns)
 
 
