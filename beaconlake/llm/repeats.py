@@ -13,6 +13,8 @@ from beaconlake.llm.common import limit_batches
 
 PIECE = 28  # bytes of the pieces that bring equal passages together
 CHUNK = 1 << 20
+SAMPLED = 256  # one piece of so many is counted to find the common ones
+_TABLE_BITS = 24
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _powers: dict[int, np.ndarray] = {}
@@ -40,17 +42,42 @@ def substring_hashes(prefixes: np.ndarray, starts: np.ndarray, size: int) -> np.
     return own ^ (own >> np.uint64(29))
 
 
-def anchors(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def common_pieces(texts: DataFrame, least: int = 16) -> np.ndarray:
+    """A table over the first bits of piece hashes, true for pieces that occur some thousand times in ``texts``.
+
+    Pieces at random places are counted. At most the million commonest are marked, so the table stays small and sparse.
+    """
+
+    def sample(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        random = np.random.default_rng(7)
+        for frame in frames:
+            data = np.frombuffer(b"".join(frame.text), np.uint8)
+            if n := len(data) // SAMPLED:
+                pieces = data[random.integers(0, len(data) - PIECE + 1, n)[:, None] + np.arange(PIECE)].ravel()
+                hashes = substring_hashes(prefix_hashes(pieces), np.arange(n) * PIECE, PIECE)
+                yield pd.DataFrame({"piece": hashes.view(np.int64)})
+
+    counts = texts.select("text").mapInPandas(sample, "piece long").groupBy("piece").agg(F.count("*").alias("n"))
+    found = counts.where(F.col("n") >= least).orderBy(F.desc("n")).limit(1 << 20).select("piece").toPandas()
+    table = np.zeros(1 << _TABLE_BITS, bool)
+    table[found.piece.to_numpy(np.int64).view(np.uint64) >> np.uint64(64 - _TABLE_BITS)] = True
+    return table
+
+
+def anchors(text: bytes, length: int, common: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(piece hash, first start, number of starts) of runs of ``length``-byte strings that share an anchor.
 
-    A string's anchor is its piece of ``PIECE`` bytes with the least hash, the first one among equals. It
-    depends on nothing but the string, so equal strings have equal anchors.
+    A string's anchor is its piece of ``PIECE`` bytes with the least hash, the first one among equals. Pieces
+    marked in ``common`` (:func:`common_pieces`) come last, so a line that many documents hold doesn't bring
+    all its surroundings together. The anchor depends on nothing but the string and that table, so equal
+    strings have equal anchors.
     """
     for at in range(0, max(0, len(text) - length + 1), CHUNK):
         data = np.frombuffer(text, np.uint8, min(CHUNK + length - 1, len(text) - at), at)
         hashes = substring_hashes(prefix_hashes(data), np.arange(len(data) - PIECE + 1), PIECE)
         low = np.uint64((1 << 21) - 1)
-        least, span, width = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64), 1, length - PIECE + 1
+        late = common[hashes >> np.uint64(64 - _TABLE_BITS)].astype(np.uint64) << np.uint64(63)
+        least, span, width = ((hashes >> np.uint64(1) | late) & ~low) | np.arange(len(hashes), dtype=np.uint64), 1, length - PIECE + 1
         while 2 * span <= width:
             least = np.minimum(least[:-span], least[span:])
             span *= 2
@@ -125,10 +152,12 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id"
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"),
                         F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("text"))
 
+    common = docs.sparkSession.sparkContext.broadcast(common_pieces(texts.where("doc_id is not null")))
+
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found = [(doc_id, *run) for doc_id, text in zip(frame.doc_id, frame.text, strict=True)
-                     for run in anchors(text, length)]
+                     for run in anchors(text, length, common.value)]
             if found:
                 ids, anchor, start, _ = zip(*found, strict=True)
                 yield pd.DataFrame({"anchor": np.concatenate(anchor), "doc_id": np.repeat(ids, [len(a) for a in anchor]),
@@ -138,7 +167,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id"
         for frame in frames:
             rows = []
             for doc_id, text, starts in zip(frame.doc_id, frame.text, frame.starts, strict=True):
-                for anchor, start, n in anchors(text, length) if starts is not None else ():
+                for anchor, start, n in anchors(text, length, common.value) if starts is not None else ():
                     shared = np.isin(start, starts)
                     rows += [(a, doc_id, s, text[s: s + m + length - 1])
                              for a, s, m in zip(anchor[shared].tolist(), start[shared].tolist(), n[shared].tolist(), strict=True)]

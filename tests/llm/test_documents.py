@@ -4,6 +4,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from beaconlake.llm.common import connected_components
 from beaconlake.llm.decontaminate import benchmark_hits
 from beaconlake.llm.mixing import mix_sources
 from beaconlake.llm.quality import classify_quality
-from beaconlake.llm.repeats import remove_repeats
+from beaconlake.llm.repeats import anchors, common_pieces, remove_repeats
 from beaconlake.llm.simhash import simhash_groups
 from beaconlake.llm.token_counts import count_tokens
 from beaconlake.llm.token_store import pack, read_tokens, unpack, write_tokens
@@ -83,6 +84,19 @@ def test_repeated_passages(spark, docs):
     assert remove_repeats(docs.where("false")).count() == 0
 
 
+def test_a_common_line_is_not_one_group(spark):
+    random = lambda n: "".join(RANDOM.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    line = "This line stands in every one of the documents, made up here."
+    texts = [f"{random(60)}\n{line}\n{random(60)}" for _ in range(10_000)]
+    texts[5000:5100] = [t[20:] for t in texts[:100]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    common = common_pieces(docs.select(F.col("text").cast("binary")))
+    groups = Counter(a for t in texts for anchor, _, _ in anchors(t.encode(), 100, common) for a in anchor.tolist())
+    assert max(groups.values()) < 1000
+    removed = F.size("spans") > 0
+    assert [r[0] for r in remove_repeats(docs).where(removed).orderBy("doc_id").select("doc_id").collect()] == list(range(5000, 5100))
+
+
 def test_benchmark_hits(spark, docs):
     items = [("i1", " ".join(BASE[0].split()[50:75])), ("i2", "two, WORDS!"), ("i3", None), (None, "one"), ("i4", "..."),
              ("i1", "two words"), ("i5", BASE[4][2000:4000])]
