@@ -10,12 +10,15 @@ from beaconlake.llm.decontaminate import benchmark_hits
 from beaconlake.llm.mixing import mix_sources
 from beaconlake.llm.quality import classify_quality
 from beaconlake.llm.repeats import remove_repeats
+from beaconlake.llm.secret_scan import secret_spans
 from beaconlake.llm.simhash import simhash_groups
+from beaconlake.llm.spelling import count_words, spelling_variants
 from beaconlake.llm.token_counts import count_tokens
 from beaconlake.llm.token_store import read_tokens, write_tokens
 from beaconlake.llm.tokenizers import read_model
 from beaconlake.llm.url_rules import filter_urls
 from beaconlake.llm.vector_dedup import vector_groups
+from beaconlake.llm.whitening import whiten
 from beaconlake.session import scratch_dir
 from beaconlake.sources.tables import Tables
 
@@ -84,3 +87,24 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
     return cleaned.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                           F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in each document: counts of each known shape and the spans of all."""
+    docs = Tables(spark, sf_dir).documents
+    found = docs.select("doc_id", secret_spans(docs).alias("spans"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    shaped = F.filter("spans", lambda s: s.kind != "literal")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(joined(shaped), 256).alias("base_sha256"),
+                        joined(F.col("spans")).alias("spans"), count("literal"))
+
+
+def spelling_groups(docs: DataFrame) -> DataFrame:
+    """Spelling variants among the words that occur at least five times in ``docs``."""
+    return spelling_variants(count_words(docs))
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All embeddings whitened along their eight main components."""
+    return whiten(Tables(spark, sf_dir).embeddings)
