@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from beaconlake.functions import labels as L
 from beaconlake.functions import predicates as P
 from beaconlake.operators import changes, coverage, flights, profiles, ranking, registry, reports, rollups, snapshots, spatial, terrain
-from beaconlake.sources import files, loaders
+from beaconlake.sources import files, loaders, uploads
 from beaconlake.session import materialize
 from beaconlake.sources.tables import Tables
 
@@ -501,3 +501,11 @@ def off_field_landings(spark, folder):
     t = _t(spark, folder)
     return flights.off_field_landings(flights.detect_takeoffs(t.positions), airports_of(t), terrain_of(t),
                                       loaders.load_country_shapes(t.country_shapes))
+
+
+def ingest_spectrum_scans(spark, folder):
+    return uploads.ingest_spectrum_scans(_t(spark, folder).uploads)[0]
+
+
+def ingest_screenshots(spark, folder):
+    return uploads.ingest_screenshots(_t(spark, folder).uploads)[0]

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from beaconlake.operators import changes, flights, profiles, ranking, registry, rollups, snapshots, spatial
 from beaconlake.plans.batch import AS_OF, Registries, station_countries_of
-from beaconlake.session import scratch_dir
-from beaconlake.sources import history, loaders, service_logs
+from beaconlake.session import materialize, scratch_dir
+from beaconlake.sources import history, loaders, service_logs, uploads
 from beaconlake.sources.sinks import merge_partitions, read_partitioned, read_table, replace_table
 from beaconlake.sources.tables import Tables
 
@@ -161,6 +161,34 @@ def cluster_history(spark: SparkSession, folder: str, store: str, as_of: dt.date
     return parts[0].unionByName(parts[1])
 
 
+def upload_intake(spark: SparkSession, folder: str, store: str) -> DataFrame:
+    """Uploads judged in order -> accepted measurements with their spectra and accepted screenshots with their bytes,
+    both stored by day -> every upload's verdict with the stored spectrum."""
+    t = Tables(spark, folder)
+    judged = materialize(uploads.judge_uploads(t.uploads, snapshots.receivers(t.positions, t.statuses)))
+    accepted = t.uploads.select("upload_id", "content").join(judged.where("verdict = 'OK'"), "upload_id")
+    spectra = [uploads.spectrum_values(field).alias(name) for name, field in (("frequencies", 2), ("powers", 6))]
+    facts = ["upload_id", "ts", "receiver", "ts_event", "gain"]
+    scans = _day_partitioned(accepted.where("kind = 'measurement'").select(*facts, *spectra), f"{store}/measurements")
+    _day_partitioned(accepted.where("kind = 'screenshot'").select(*facts, "content"), f"{store}/screenshots")
+    return judged.join(scans.select("upload_id", "frequencies", "powers"), "upload_id", "left").select(
+        "upload_id", "verdict", "receiver", "ts_event", "gain", "frequencies", "powers")
+
+
+def spectrum_report(spark: SparkSession, folder: str, store: str) -> DataFrame:
+    """Upload intake -> interference report from the stored measurements."""
+    upload_intake(spark, folder, store)
+    return uploads.spectrum_report(read_table(spark, f"{store}/measurements"))
+
+
+def upload_intake_job(spark: SparkSession, folder: str) -> DataFrame:
+    return upload_intake(spark, folder, scratch_dir(spark, "uploads"))
+
+
+def spectrum_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    return spectrum_report(spark, folder, scratch_dir(spark, "uploads"))
+
+
 def receiver_setup_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     return receiver_setup_refresh(spark, folder, scratch_dir(spark, "receiver-setups"))
 

@@ -1,4 +1,4 @@
-"""File inputs: terrain height grids, uploaded spectrum scans and screenshots, service logs.
+"""File inputs: terrain height grids, service logs, upload quotas and raw registry files.
 
 Every loader lists the files with Spark's ``binaryFile`` or ``text`` sources,
 so files are spread over tasks; only the terrain decoding needs Python code,
@@ -78,62 +78,6 @@ def load_elevation_tiles(grids: DataFrame, tile: int = 100) -> DataFrame:
     return grids.where("content IS NOT NULL").select("path", "content").mapInPandas(lambda it: _cut_tiles(it, tile), TILE_SCHEMA)
 
 
-# ---- uploads ------------------------------------------------------------------------
-
-# Upload file names: receiver (a letter and 2-8 letters or digits), then gain or frequency/rate, then epoch.
-SCAN_NAME = r"^([A-Za-z][A-Za-z0-9]{2,8})_g((\d*\.)?\d+|\d+\.)_(\d+)sec\.csv$"
-SCREENSHOT_NAME = r"^([A-Za-z][A-Za-z0-9]{2,8})_(\d+\.\d+)MHz_(\d+\.\d+)Msps_(\d+)sec\.(jpg|png)$"
-
-
-def _name(col: str = "path"):
-    return F.regexp_extract(F.col(col), r"([^/]*)$", 1)
-
-
-def ingest_spectrum_scans(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Spectrum scan uploads: (accepted scans, rejected files).
-
-    Accepted rows: receiver, gain and event time from the file name, upload time
-    (file time) and the spectrum as (Hz low, dBm) pairs in file order, from the
-    third and seventh of the seven headerless CSV columns (date, time, Hz low, Hz high,
-    Hz step, samples, dBm).
-    """
-    files = spark.read.format("binaryFile").load(folder).select("path", "modificationTime", "content")
-    named = files.withColumn("name", _name()).withColumn("_ok", F.col("name").rlike(SCAN_NAME))
-    rejected = named.filter(~F.col("_ok")).select("path", "name", F.lit("invalid file name").alias("reason"))
-    ok = named.filter("_ok")
-    lines = F.filter(F.split(F.decode("content", "UTF-8"), "\r?\n"), lambda s: F.length(F.trim(s)) > 0)
-    spectrum = F.transform(lines, lambda s: F.struct(
-        F.trim(F.get(F.split(s, ","), F.lit(2))).try_cast("float").alias("freq"),
-        F.trim(F.get(F.split(s, ","), F.lit(6))).try_cast("float").alias("power")))
-    accepted = ok.select(
-        F.regexp_extract("name", SCAN_NAME, 1).alias("receiver"),
-        F.regexp_extract("name", SCAN_NAME, 2).try_cast("float").alias("gain"),
-        F.timestamp_seconds(F.regexp_extract("name", SCAN_NAME, 4).cast("long")).alias("timestamp_event"),
-        F.col("modificationTime").alias("timestamp_upload"),
-        spectrum.alias("data"),
-        "path",
-    )
-    return accepted, rejected
-
-
-def ingest_screenshots(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Screenshot uploads: (accepted images with receiver, event time, frequency, rate, gain 0, bytes; rejected)."""
-    files = spark.read.format("binaryFile").load(folder).select("path", "modificationTime", "content")
-    named = files.withColumn("name", _name()).withColumn("_ok", F.col("name").rlike(SCREENSHOT_NAME))
-    rejected = named.filter(~F.col("_ok")).select("path", "name", F.lit("invalid file name").alias("reason"))
-    accepted = named.filter("_ok").select(
-        F.regexp_extract("name", SCREENSHOT_NAME, 1).alias("receiver"),
-        F.timestamp_seconds(F.regexp_extract("name", SCREENSHOT_NAME, 4).cast("long")).alias("timestamp_event"),
-        F.col("modificationTime").alias("timestamp_upload"),
-        F.regexp_extract("name", SCREENSHOT_NAME, 2).cast("double").alias("frequency_mhz"),
-        F.regexp_extract("name", SCREENSHOT_NAME, 3).cast("double").alias("sample_rate_msps"),
-        F.lit(0.0).cast("float").alias("gain"),
-        F.col("content").alias("data"),
-        "path",
-    )
-    return accepted, rejected
-
-
 # ---- service logs -------------------------------------------------------------------
 
 ACCESS_SCHEMA = StructType([StructField(n, StringType()) for n in (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from beaconlake.operators.registry import label_devices, match_registration_rule
 from beaconlake.plans import jobs
 from beaconlake.session import scratch_dir
-from beaconlake.sources.files import ingest_spectrum_scans
+from beaconlake.sources.uploads import ingest_spectrum_scans, read_upload_files
 from beaconlake.sources.loaders import hex_to_int
 from beaconlake.sources.messages import _write_batch, stored_errors
 from tests.rows import fix, positions, statuses
@@ -47,7 +47,7 @@ def test_logbook_job_without_takeoffs(spark, sf0001):
 
 def test_short_scan_line_gives_empty_values(spark, tmp_path):
     (tmp_path / "Rxalpha_g20_1780000000sec.csv").write_text("2026-06-01, 10:00:00, 868000000, 1, 1, 1, -50.5\n2026-06-01, 10:0")
-    scans, _ = ingest_spectrum_scans(spark, str(tmp_path))
+    scans, _ = ingest_spectrum_scans(read_upload_files(spark, str(tmp_path)))
     assert [tuple(p) for p in scans.first()["data"]] == [(868000000.0, -50.5), (None, None)]
 
 
