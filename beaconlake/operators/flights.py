@@ -33,21 +33,21 @@ FIX_COLUMNS = ["src_call", "receiver_ts", "receiver", "ts", "error", "course", "
                "lon", "lat"]
 
 
-def best_reception(positions: DataFrame, condition: Column | None = None) -> DataFrame:
+def best_reception(positions: DataFrame, condition: Column | None = None, also: tuple[str, ...] = ()) -> DataFrame:
     """One copy per (src_call, receiver_ts) of sender fixes: fewest errors, then lowest receiver,
-    then earliest arrival."""
+    then earliest arrival. Columns in ``also`` must be the same in all copies of a fix, and are kept."""
     cond = P.sender() & F.col("receiver_ts").isNotNull()
     if condition is not None:
         cond = cond & condition
     rows = positions.filter(cond).select(
-        *[c for c in FIX_COLUMNS if c not in ("lon", "lat")],
+        *also, *[c for c in FIX_COLUMNS if c not in ("lon", "lat")],
         F.col("location.lon").alias("lon"), F.col("location.lat").alias("lat"))
     payload = [c for c in FIX_COLUMNS if c not in ("src_call", "receiver_ts")]
     rank = F.struct(F.coalesce(F.col("error"), F.lit(0)).alias("e"), F.col("receiver").alias("r"), F.col("ts").alias("t"))
     return (
-        rows.groupBy("src_call", "receiver_ts")
+        rows.groupBy("src_call", "receiver_ts", *also)
         .agg(F.min_by(F.struct(*payload), rank).alias("_b"))
-        .select("src_call", "receiver_ts", *[F.col("_b")[c].alias(c) for c in payload])
+        .select("src_call", "receiver_ts", *also, *[F.col("_b")[c].alias(c) for c in payload])
     )
 
 
@@ -101,14 +101,15 @@ def detect_takeoffs(positions: DataFrame, lo=None, hi=None, takeoff_kmh: float =
         .filter("event IS NOT NULL")
 
 
-def match_takeoffs(events: DataFrame, airports: DataFrame) -> DataFrame:
+def match_takeoffs(events: DataFrame, airports: DataFrame, place: bool = False) -> DataFrame:
     """Locates events at their nearest airport (planar), kept only within the altitude band and
-    ``AIRPORT_RADIUS_M``; only the nearest airport is tried."""
-    near = nearest_airport(events, airports)
+    ``AIRPORT_RADIUS_M``; only the nearest airport is tried. ``place`` adds the airport's position."""
+    near = nearest_airport(events, airports, place=place)
     keep = (f"altitude * {FEET_TO_METRES} BETWEEN airport_altitude - {AIRPORT_BELOW_M} "
             f"AND airport_altitude + {AIRPORT_ABOVE_M} AND distance < {AIRPORT_RADIUS_M}")
     return (events.join(near, ["lon", "lat"]).filter(keep)
-            .selectExpr("src_call", "receiver_ts", "course", "event", "airport_name", "airport_iso2"))
+            .selectExpr("src_call", "receiver_ts", "course", "event", "airport_name", "airport_iso2",
+                        *(["airport_lon", "airport_lat"] if place else [])))
 
 
 def off_field_landings(events: DataFrame, airports: DataFrame, terrain: DataFrame, countries: DataFrame) -> DataFrame:

@@ -36,10 +36,10 @@ def _airport_cells(airports: DataFrame, size: float) -> DataFrame:
     ).selectExpr("*", "_cell._cx AS _cx", "_cell._cy AS _cy").drop("_cell")
 
 
-def nearest_airport(points: DataFrame, airports: DataFrame, levels=NEAREST_LEVELS) -> DataFrame:
+def nearest_airport(points: DataFrame, airports: DataFrame, levels=NEAREST_LEVELS, place: bool = False) -> DataFrame:
     """For each distinct non-NULL (lon, lat) of ``points``: the nearest airport by planar degree
     distance (ties: smaller name, then code), with great-circle distance in metres and the planar
-    azimuth from the point to the airport.
+    azimuth from the point to the airport; with ``place`` also the airport's own position.
 
     ``airports`` has name, code, iso2, lon, lat, altitude (see ``load_airports``).
     """
@@ -69,7 +69,8 @@ def nearest_airport(points: DataFrame, airports: DataFrame, levels=NEAREST_LEVEL
     return hits.selectExpr(
         "lon", "lat", "_b.a_name AS airport_name", "_b.a_code AS airport_code", "_b.a_iso2 AS airport_iso2",
         "_b.a_alt AS airport_altitude", f"{great_circle_sql('lon', 'lat', '_b.a_lon', '_b.a_lat')} AS distance",
-        f"{azimuth_sql('lon', 'lat', '_b.a_lon', '_b.a_lat')} AS azimuth")
+        f"{azimuth_sql('lon', 'lat', '_b.a_lon', '_b.a_lat')} AS azimuth",
+        *(["_b.a_lon AS airport_lon", "_b.a_lat AS airport_lat"] if place else []))
 
 
 # Latitude band height (degrees) used to bucket polygon edges.

@@ -18,8 +18,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beaconlake.operators import changes, flights, profiles, ranking, registry, rollups, snapshots, spatial
-from beaconlake.plans.batch import AS_OF, Registries, station_countries_of
+from beaconlake.operators import changes, flights, profiles, ranking, registry, rollups, snapshots, spatial, terrain
+from beaconlake.operators.flight_report import flight_reports
+from beaconlake.plans.batch import AS_OF, Registries, station_countries_of, terrain_of
 from beaconlake.session import materialize, scratch_dir
 from beaconlake.sources import history, loaders, service_logs, uploads
 from beaconlake.sources.sinks import merge_partitions, read_partitioned, read_table, replace_table
@@ -58,6 +59,19 @@ def flight_logbook_refresh(spark: SparkSession, folder: str, store: str, lo=None
     return _stored(flights.logbook(located), f"{store}/logbook")
 
 
+def flight_report(spark: SparkSession, folder: str, store: str) -> DataFrame:
+    """Terrain files of another name or shape listed in ``<store>/rejected_terrain`` -> located takeoffs and landings ->
+    report on every completed flight, stored by day of takeoff."""
+    t = Tables(spark, folder)
+    ground = terrain_of(t)
+    replace_table(terrain.rejected_files(ground), f"{store}/rejected_terrain")
+    zones = loaders.load_country_shapes(t.map_data.where("kind = 'timezone'").withColumnRenamed("name", "tzid"), "tzid")
+    events = flights.detect_takeoffs(t.positions)
+    report = flight_reports(t.positions, events, loaders.load_airports(t.waypoints), zones, ground)
+    replace_table(report.withColumn("day", F.to_date("ts_takeoff")), f"{store}/flights", partition_by=["day"])
+    return read_table(spark, f"{store}/flights").drop("day")
+
+
 def registry_refresh(spark: SparkSession, folder: str, store: str) -> DataFrame:
     """Full replace of the typed registries, then the enriched device registry and the registry union."""
     t = Tables(spark, folder)
@@ -205,6 +219,10 @@ def flight_logbook_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     return flight_logbook_refresh(spark, folder, scratch_dir(spark, "flight-logbook"))
 
 
+def flight_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    return flight_report(spark, folder, scratch_dir(spark, "flight-report"))
+
+
 def registry_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     return registry_refresh(spark, folder, scratch_dir(spark, "registry")).select(
         "address", "registration", "registration_addresses", "registration_iso2", "icao24bit_iso2",
