@@ -14,16 +14,18 @@ session's checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beaconlake.operators import changes, flights, profiles, ranking, registry, rollups, snapshots, spatial, terrain
+from beaconlake.operators import backfill, changes, flights, profiles, ranking, registry, rollups, snapshots, spatial, terrain
 from beaconlake.operators.flight_report import flight_reports
 from beaconlake.plans.batch import AS_OF, Registries, station_countries_of, terrain_of
 from beaconlake.session import materialize, scratch_dir
 from beaconlake.sources import history, loaders, service_logs, uploads
-from beaconlake.sources.sinks import merge_partitions, read_partitioned, read_table, replace_table
+from beaconlake.sources.sinks import (finish_batches, log_batch, merge_partitions, pending_batches, read_partitioned, read_table,
+                                      replace_table, replace_times, store_partitions)
 from beaconlake.sources.tables import Tables
 
 
@@ -144,6 +146,49 @@ def daily_ranking_refresh(spark: SparkSession, folder: str, store: str, lo=None,
     return ranked.select("ts", "receiver", "iso_a2_eh", "distance_avg", "points", "ranking_global", "ranking_country")
 
 
+def store_rollups(positions: DataFrame, store: str) -> None:
+    """Stores all rollups that :func:`repair_rollups` keeps right, by day."""
+    spark = positions.sparkSession
+    for name, (_, on_5m, rollup) in backfill.REPAIRABLE.items():
+        source = read_partitioned(spark, f"{store}/positions_5m", "day").drop("day") if on_5m else positions
+        store_partitions(rollup(source).withColumn("day", F.to_date("ts")), f"{store}/{name}")
+
+
+def log_late_rows(late: DataFrame, store: str) -> None:
+    """Notes which buckets of the stored rollups the ``late`` positions belong to; run it when they are loaded."""
+    log_batch(backfill.touched_buckets(late), f"{store}/late")
+
+
+def repair_rollups(positions: DataFrame, store: str) -> DataFrame:
+    """Recomputes the buckets noted by :func:`log_late_rows` from all ``positions``, and those only, in every stored rollup.
+
+    Per repaired (rollup, ts): the bucket's rows and messages before and after. The 5-minute rollup comes first,
+    as others are built on it. Noted buckets count as done once all rollups are stored, so after a failure
+    the next run repairs them again, with the same result.
+    """
+    spark, log, parts = positions.sparkSession, f"{store}/late", []
+    batches = pending_batches(spark, log)
+    if not batches:
+        return spark.createDataFrame([], "rollup string, ts timestamp, rows_before long, rows_after long, messages_before long, messages_after long")
+    noted = spark.read.parquet(*[f"{log}/batches/{name}" for name in batches]).distinct()
+    count = lambda rows, when: rows.groupBy("ts").agg(F.count("*").alias(f"rows_{when}"), F.sum("messages").alias(f"messages_{when}"))
+    for name, (_, on_5m, _) in backfill.REPAIRABLE.items():
+        table, touched = f"{store}/{name}", noted.where(F.col("rollup") == name).select("ts")
+        days = [r[0] for r in touched.select(F.to_date("ts")).distinct().collect()]
+        before = read_partitioned(spark, table, "day", days)
+        source = read_partitioned(spark, f"{store}/positions_5m", "day", days) if on_5m else backfill.within_days(positions, days)
+        if days and source is not None:
+            replace_times(backfill.recompute_buckets(name, source, touched), touched, table, days)
+        after = read_partitioned(spark, table, "day", days)
+        if after is not None:
+            before = after.limit(0) if before is None else before
+            parts.append(touched.join(count(before, "before"), "ts", "left").join(count(after, "after"), "ts", "left")
+                         .select(F.lit(name).alias("rollup"), "ts", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in (
+                             "rows_before", "rows_after", "messages_before", "messages_after")]))
+    finish_batches(spark, log, batches)
+    return reduce(DataFrame.unionByName, parts)
+
+
 def receiver_setup_refresh(spark: SparkSession, folder: str, store: str) -> DataFrame:
     """Static setup list (replaced as a whole) -> current setup of each station with version and platform."""
     t = Tables(spark, folder)
