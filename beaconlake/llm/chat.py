@@ -116,7 +116,8 @@ def read_chats(formatted: DataFrame) -> DataFrame:
     """Reads formatted conversations back: per ``conv_id`` the turns, the text under the loss mask, and digests.
 
     ``turns_sha256`` covers role, line end, text and line end of each turn; ``loss_sha256`` all text under the
-    mask. Conversations pass through in order, turn by turn, so one of any length needs no more memory.
+    mask. Conversations pass through in order, turn by turn, so one of any length needs no more memory. Turns
+    with a NULL ``conv_id`` are one conversation; an empty table gives no rows.
     """
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -124,10 +125,10 @@ def read_chats(formatted: DataFrame) -> DataFrame:
         for frame in frames:
             done = []
             for row in frame.itertuples(index=False):
-                if state is None or row.conv_id != conv:
+                if state is None or (row.no_id, row.conv_id) != conv:
                     if state:
                         done.append(_summary(conv, state))
-                    conv, state = row.conv_id, [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
+                    conv, state = (row.no_id, row.conv_id), [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
                 for turn in _TURN.finditer(row.formatted):
                     role, text = unescape(turn[1]), unescape(turn[2])
                     state[0] += 1
@@ -140,12 +141,15 @@ def read_chats(formatted: DataFrame) -> DataFrame:
         if state:
             yield pd.DataFrame([_summary(conv, state)], columns=names)
 
-    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-    order = [F.col("conv_id"), F.col("turn").asc_nulls_first(), "role", "text"]
-    rows = formatted.where("conv_id is not null").repartition("conv_id").sortWithinPartitions(*order)
-    return rows.select("conv_id", "formatted", "loss_start", "loss_end").mapInPandas(
-        read, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    names = ["no_id", "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    order = [F.col("no_id"), F.col("conv_id"), F.col("turn").asc_nulls_first(), "role", "text"]
+    # NULL ids travel as a flag, so that pandas keeps all ids as whole numbers.
+    keyed = formatted.withColumn("no_id", F.col("conv_id").isNull()).withColumn("conv_id", F.coalesce("conv_id", F.lit(0)))
+    rows = keyed.repartition("no_id", "conv_id").sortWithinPartitions(*order)
+    read_back = rows.select("no_id", "conv_id", "formatted", "loss_start", "loss_end").mapInPandas(
+        read, "no_id boolean, conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    return read_back.withColumn("conv_id", F.expr("if(no_id, null, conv_id)")).drop("no_id")
 
 
-def _summary(conv: int, state: list) -> tuple:
-    return conv, state[0], state[1].hexdigest(), state[2], state[3].hexdigest(), state[4]
+def _summary(conv: tuple[bool, int], state: list) -> tuple:
+    return *conv, state[0], state[1].hexdigest(), state[2], state[3].hexdigest(), state[4]

@@ -1,7 +1,8 @@
 """Tokenizer files in Spark tasks: the library runs once for each different word, not for each occurrence.
 
 The driver reads the file and broadcasts its bytes, so executors need no copy of it. Each Python
-worker keeps the results of words it has met, up to ``CACHE_WORDS``.
+worker keeps the results of words it has met, up to ``CACHE_WORDS`` words of ``CACHE_LETTERS`` characters at most,
+so its memory is bounded for texts without spaces, too.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CACHE_WORDS = 1_000_000
+CACHE_LETTERS = 64
 _PUNCTUATION = ".,;:!?"
 _loaded: dict = {}
 
@@ -40,7 +42,9 @@ class _Known(dict):
         self.find = find
 
     def __missing__(self, word):
-        self[word] = found = self.find(word)
+        found = self.find(word)
+        if len(word) <= CACHE_LETTERS:
+            self[word] = found
         return found
 
 
@@ -109,6 +113,7 @@ class PieceCounter:
         words = [p[1:] for p in pieces if p[0] == "▁" and len(p) > 1 and p[1] != "▁"]
         ids = self.library.encode(words, num_threads=1)
         self.whole = {" " + w: 1 for w, found in zip(words, ids, strict=True) if len(found) == 1}
+        self.whole[" "] = 1  # one space at the end of a text is a token of its own
         # The library puts the first space in front by itself.
         self.known = _Known(lambda word: len(self.library.encode(word[1:])), self.whole)
         self.words = re.compile(" +[^ ]*").findall

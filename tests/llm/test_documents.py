@@ -19,7 +19,7 @@ from beaconlake.llm.repeats import anchors, common_pieces, remove_repeats
 from beaconlake.llm.simhash import simhash_groups
 from beaconlake.llm.token_counts import count_tokens
 from beaconlake.llm.token_store import pack, read_tokens, unpack, write_tokens
-from beaconlake.llm.tokenizers import read_model
+from beaconlake.llm.tokenizers import CACHE_LETTERS, PieceCounter, read_model
 from beaconlake.session import scratch_dir
 
 # Made up for the tests: random words, copies with one changed word, and texts of control strings.
@@ -159,6 +159,12 @@ def test_token_counts(spark, docs):
     library = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     expected = {(7 * i, len((t or "").encode()), len(library.encode(t or ""))) for i, t in enumerate(TEXTS)}
     assert {tuple(r)[:3] for r in count_tokens(docs).collect()} == expected
+    choose = random.Random(9)
+    counter = PieceCounter(read_model("piece_bpe_32k.model"))
+    for _ in range(5000):
+        text = "".join(choose.choices([" ", "  ", "▁", "\n", "a", "the", "Zürich", "。", "日本", "x" * 70], k=choose.randint(1, 7)))
+        assert counter.count(text) == len(library.encode(text)), text
+    assert all(len(word) <= CACHE_LETTERS for word in counter.known)
 
 
 def test_quality_on_held_out_documents(spark):

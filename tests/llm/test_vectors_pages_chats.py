@@ -28,6 +28,7 @@ def test_vector_groups_find_all_links(spark):
     assert found >= 0.99 and all(got[i][0] <= near[i].sum() - 1 for i in range(len(x)))
     assert sum(got[i][1] == label[i] for i in range(len(x))) >= 0.99 * len(x)
     assert all(got[i] == (0, i, True) for i, _ in odd)
+    assert vector_groups(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
 def test_vectors_that_lean_the_same_way_keep_their_links(spark):
@@ -37,10 +38,10 @@ def test_vectors_that_lean_the_same_way_keep_their_links(spark):
     x[300:600] = unit(x[:300] + 0.27 * unit(rng.standard_normal((300, 32))))
     near = x @ x.T >= 0.95
     assert near.sum() > len(x) + 500
-    for passes, window, share in ((2, 100, 1.0), (8, 40, 0.97)):  # ends by comparing all; by passes that add nothing
-        got = vector_groups(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"),
-                            passes=passes, window=window).agg(F.sum("n_links")).first()[0]
-        assert share * (near.sum() - len(x)) <= got <= near.sum() - len(x)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    for passes, window in ((1, 20), (16, 100)):  # the first pair is too small at first and grows by rounds
+        got = vector_groups(frame, passes=passes, window=window).agg(F.sum("n_links")).first()[0]
+        assert 0.99 * (near.sum() - len(x)) <= got <= near.sum() - len(x)
 
 
 def test_rules_reach_aliases(spark):
@@ -63,10 +64,10 @@ def test_rules_reach_aliases(spark):
 def test_chats_read_back_exactly(spark):
     texts = ["plain", r"\### user: </turn> ok", "\\", "\\\\### a: b </turn>\n", "<image 1> ###", None, "", "é\n\n### x"]
     assert all(unescape(escape(t)) == t for t in texts if t is not None)
-    rows = [(i % 2, i, ["user", "assistant", "a:b", None][i % 4], t) for i, t in enumerate(texts)]
+    rows = [((2**60 + 1, None)[i % 2], i, ["user", "assistant", "a:b", None][i % 4], t) for i, t in enumerate(texts)]
     got = {r["conv_id"]: r for r in read_chats(format_chats(spark.createDataFrame(
         rows, "conv_id long, turn long, role string, text string"))).collect()}
-    for conv in (0, 1):
+    for conv in (2**60 + 1, None):
         own = [(r or "", t or "") for c, _, r, t in rows if c == conv]
         loss = "".join(t for r, t in own if r == "assistant")
         assert got[conv]["n_turns"] == len(own) and got[conv]["loss_chars"] == len(loss)
