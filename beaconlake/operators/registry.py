@@ -42,7 +42,7 @@ def match_registration_rule(devices: DataFrame, rules: DataFrame, col: str = "re
                              "regex").withColumn("_start", F.when(fixed, F.substring("regex", 1, 2)).otherwise(""))
     own = devices.select(F.col(col).alias("_own")).where("_own IS NOT NULL").distinct()
     own = own.withColumn("_start", F.explode(F.array_distinct(F.array(F.lit(""), F.substring("_own", 1, 2)))))
-    matched = own.join(keyed, "_start").where("_own RLIKE concat('^(?:', regex, ')$')").drop("_start", "regex")
+    matched = own.join(keyed, "_start").where(r"_own RLIKE concat('^(?:', regex, r')\z')").drop("_start", "regex")
     return devices.join(matched, F.col(col) == F.col("_own"), "left").drop("_own")
 
 

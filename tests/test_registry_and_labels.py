@@ -78,3 +78,10 @@ def test_hex_registry_latin1(spark):
     out = loaders.load_hex_registry(lines).collect()
     assert len(out) == 1 and out[0]["owner"] == "Müller" and out[0]["address"] == 0xABC123
     assert out[0]["registration"] == "D-1234" and out[0]["cn"] == "XY" and out[0]["radio"] == "123.450"
+
+
+def test_registration_ending_in_a_line_break_matches_no_rule(spark):
+    devices = spark.createDataFrame([("D-1234",), ("D-1234\n",), (" D-1234",)], "registration string")
+    rules = spark.createDataFrame([("DE", r"D\-[0-9]{4}", [1], "")], "iso2 string, regex string, aircraft_types array<int>, description string")
+    got = {r.registration: r.registration_iso2 for r in registry.match_registration_rule(devices, rules).collect()}
+    assert got == {"D-1234": "DE", "D-1234\n": None, " D-1234": None}

@@ -51,10 +51,21 @@ def test_unreadable_log_lines_have_no_time(spark):
 
 def test_clustering_again_changes_nothing_and_keeps_repeats(spark, tmp_path):
     rows = [("B", NOON), ("A", NOON), ("B", NOON), ("A", NOON + dt.timedelta(days=1))]
-    messages, table = spark.createDataFrame(rows, "src_call string, ts timestamp"), str(tmp_path / "t")
-    history.append_messages(messages, table)
+    source, table = str(tmp_path / "source"), str(tmp_path / "t")
+    spark.createDataFrame(rows, "src_call string, ts timestamp").write.parquet(source)
+    for _ in range(2):
+        history.append_messages(spark.read.parquet(source), table)
     assert history.stored_history(spark, table).where("clustered").count() == 0
     assert history.cluster_days(spark, table, dt.date(2026, 5, 2)) == ["day=2026-05-01"]
     assert history.cluster_days(spark, table, dt.date(2026, 5, 2)) == []
     got = history.describe_history(history.stored_history(spark, table)).collect()
     assert {(r.day.day, r.src_call, r.clustered, r.messages) for r in got} == {(1, "A", True, 1), (1, "B", True, 2), (2, "A", False, 1)}
+    # Messages that arrive for a clustered day are read at once, and join it at the next clustering.
+    spark.createDataFrame([("B", NOON), ("C", NOON)], "src_call string, ts timestamp").write.mode("append").parquet(source)
+    history.append_messages(spark.read.parquet(source), table)
+    assert history.stored_history(spark, table).count() == 6
+    assert history.cluster_days(spark, table, dt.date(2026, 5, 2)) == ["day=2026-05-01"]
+    history.append_messages(spark.read.parquet(source), table)
+    assert history.cluster_days(spark, table, dt.date(2026, 5, 2)) == []
+    got = history.describe_history(history.stored_history(spark, table)).collect()
+    assert {(r.day.day, r.src_call, r.clustered, r.messages) for r in got} == {(1, "A", True, 1), (1, "B", True, 3), (1, "C", True, 1), (2, "A", False, 1)}
