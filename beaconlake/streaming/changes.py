@@ -1,136 +1,116 @@
-"""Station change logs maintained incrementally from the message streams.
-
-Each trigger continues every station from its carried tail: the station's
-last row (and open run) for the status and position logs, its last three
-rows (already forward-filled) for the sender configuration log. The tail is
-put in front of the batch's rows and the batch operator runs on the union,
-so each new row sees exactly the predecessors it would see in one run over
-the whole stream. The newest row of a sender is provisional until its
-successor arrives; it is recomputed in the next trigger and the newer output
-wins. Progress is the stream checkpoint, not the last event time, so quiet
-periods do not stall a station and re-read rows are recognised as repeats.
+"""Station change logs kept current from message streams that may bring rows in any order.
+
+A station's history is cut into days. Each trigger stores the compared values of its new rows and sums up
+anew the station days that they touch: of each stretch of rows without a change, only the rows at its ends are
+kept. These are the ones that other rows are compared with, so the batch operators give the same log
+from the summaries of all days as from all rows, in whatever order the days came. A restarted trigger
+reads earlier batches only and replaces its own, and rows read again are recognised as repeats.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconlake.operators import changes as C
+from beaconlake.operators.sequence import neighbours
+from beaconlake.session import materialize
 from beaconlake.sources.messages import read_messages
-from beaconlake.streaming.store import latest_per_key, read_batches, write_batch
-
-
-def _tail(spark: SparkSession, store: str, name: str, batch_id: int) -> DataFrame | None:
-    rows = read_batches(spark, f"{store}/{name}", before=batch_id)
-    return None if rows is None else latest_per_key(rows, ["src_call"])
-
-
-def _status_trigger(batch: DataFrame, batch_id: int, store: str) -> None:
-    spark = batch.sparkSession
-    new = C.status_rows(batch)
-    tail = _tail(spark, store, "status_tail", batch_id)
-    rows = new if tail is None else new.unionByName(tail.select(*new.columns)).distinct()
-    runs = C.status_runs(rows, leads=1)
-    out = C.runs_of(runs)
-    if tail is not None:
-        # The run that starts at a station's carried last row continues its stored open run.
-        t = tail.select("src_call", F.col("ts").alias("_ctx_ts"), "run_ts", "run_event", "run_max")
-        out = (out.join(t, "src_call", "left")
-               .withColumn("_cont", F.col("ts") == F.col("_ctx_ts"))
-               .select("src_call",
-                       F.when(F.col("_cont"), F.col("run_ts")).otherwise(F.col("ts")).alias("ts"),
-                       "receiver", "version", "platform",
-                       F.when(F.col("_cont"), F.col("run_event")).otherwise(F.col("event")).alias("event"),
-                       F.when(F.col("_cont"), F.greatest("run_max", "senders_messages"))
-                       .otherwise(F.col("senders_messages")).alias("senders_messages")))
-    write_batch(out, f"{store}/receiver_status", batch_id)
-    # New tail: each station's last row, with the run it belongs to.
-    last = runs.filter(F.col("_n1").isNull()).select("src_call", "ts", *C.STATUS_FIELDS, "_run")
-    open_run = out.groupBy("src_call").agg(F.max_by(F.struct("ts", "event", "senders_messages"), "ts").alias("_o"))
-    write_batch(last.join(open_run, "src_call").select(
-        "src_call", "ts", *C.STATUS_FIELDS, F.col("_o.ts").alias("run_ts"), F.col("_o.event").alias("run_event"),
-        F.col("_o.senders_messages").alias("run_max")), f"{store}/status_tail", batch_id)
-
-
-def _position_trigger(batch: DataFrame, batch_id: int, store: str) -> None:
-    spark = batch.sparkSession
-    new = C.station_position_rows(batch)
-    tail = _tail(spark, store, "position_tail", batch_id)
-    rows = new if tail is None else new.unionByName(tail.select(*new.columns)).distinct()
-    changed = C.position_changes(rows, leads=1)
-    out = changed.filter(F.col("_p1").isNull() | (F.col("event") != 0))
-    if tail is not None:
-        out = out.join(tail.select("src_call", "ts"), ["src_call", "ts"], "left_anti")
-    write_batch(out.select("src_call", "ts", "altitude", "lon", "lat", "event"), f"{store}/receiver_position", batch_id)
-    write_batch(changed.filter(F.col("_n1").isNull()).select("src_call", "ts", "altitude", "lon", "lat"),
-                f"{store}/position_tail", batch_id)
-
-
-CONFIG_COLUMNS = ["src_call", "ts", "_h", *C.CONFIG_FIELDS, *C.VERSION_FIELDS]
-
-
-def _config_trigger(batch: DataFrame, batch_id: int, store: str) -> None:
-    spark = batch.sparkSession
-    new = C.config_rows(batch)
-    tail_rows = read_batches(spark, f"{store}/config_tail", before=batch_id)
-    if tail_rows is not None:
-        # Tails of the latest batch per station; rows are already filled.
-        newest = tail_rows.groupBy("src_call").agg(F.max("batch").alias("batch"))
-        tail = tail_rows.join(newest, ["src_call", "batch"]).select(*CONFIG_COLUMNS, "_k")
-        new = new.join(tail.select("src_call", "ts", "_h"), ["src_call", "ts", "_h"], "left_anti")
-        filled = C.fill_versions(new.unionByName(tail.drop("_k")).select(*CONFIG_COLUMNS))
-    else:
-        tail = None
-        filled = C.fill_versions(new)
-    rows = C.config_changes(filled)
-    out = rows.filter("_emit")
-    if tail is not None:
-        # Only the provisional newest tail row (k = 0) is recomputed; older tail rows were final.
-        settled = tail.filter(F.col("_k") > 0).select("src_call", "ts", "_h")
-        out = out.join(settled, ["src_call", "ts", "_h"], "left_anti")
-    write_batch(out.select("src_call", "ts", *C.CONFIG_FIELDS, *C.VERSION_FIELDS, "event"),
-                f"{store}/sender_config", batch_id)
-    last = rows.filter(F.col("_n1").isNull())
-    fields = [c for c in CONFIG_COLUMNS if c != "src_call"]
-    parts = [last.select("src_call", *fields, F.lit(0).alias("_k"))]
-    for k in (1, 2):
-        p = F.col(f"_p{k}")
-        parts.append(last.filter(p.isNotNull()).select("src_call", *[p[c].alias(c) for c in fields],
-                                                       F.lit(k).alias("_k")))
-    write_batch(reduce(DataFrame.unionByName, parts), f"{store}/config_tail", batch_id)
+from beaconlake.streaming.store import read_batches, write_batch
+
+SLICE = ["src_call", "day"]
+EVENTS = "kind string, src_call string, ts timestamp, event smallint"
+
+
+def _ends(rows: DataFrame, order: list[str], compared: list[str], reach: int = 1, falls: str | None = None) -> DataFrame:
+    """Rows up to ``reach`` places from an end of a stretch with the same ``compared`` values, or where ``falls`` decreases.
+
+    Each station day is taken by itself.
+    """
+    columns = rows.columns
+    rows = neighbours(rows, SLICE, order, [*compared, *([falls] if falls else [])], lags=reach, leads=reach)
+    own = F.struct(*[F.col(c) for c in (*compared, *([falls] if falls else []))])
+    line = [*[F.col(f"_p{k}") for k in range(reach, 0, -1)], own, *[F.col(f"_n{k}") for k in range(1, reach + 1)]]
+
+    def broken(a: Column, b: Column) -> Column:
+        """A stretch ends between two neighbours, or the day does."""
+        differs = reduce(lambda x, y: x | y, [~a[c].eqNullSafe(b[c]) for c in compared])
+        return a.isNull() | b.isNull() | differs | (F.coalesce(a[falls] > b[falls], F.lit(False)) if falls else F.lit(False))
+
+    return rows.where(reduce(lambda x, y: x | y, map(broken, line, line[1:]))).select(*columns)
+
+
+def _config_ends(rows: DataFrame) -> DataFrame:
+    """Configuration changes look two rows back and one ahead; after an unknown address type every row counts."""
+    rows = C.fill_versions(rows, key=SLICE)
+    unknown = neighbours(rows, SLICE, C.CONFIG_ORDER, ["address_type"], lags=1, leads=0)
+    unknown = unknown.where("_p1 is not null and _p1.address_type is null").select(*rows.columns)
+    return _ends(rows, C.CONFIG_ORDER, [*C.CONFIG_FIELDS, *C.VERSION_FIELDS], reach=2).unionByName(unknown).distinct()
+
+
+@dataclass(frozen=True)
+class ChangeLog:
+    """A change log: the ``rows`` it compares, what is kept of a station day (``ends``), and its ``events`` from such rows."""
+
+    messages: str
+    rows: Callable[[DataFrame], DataFrame]
+    ends: Callable[[DataFrame], DataFrame]
+    events: Callable[[DataFrame], DataFrame]
+
+
+LOGS = {
+    "receiver_status": ChangeLog(
+        "statuses", C.status_rows,
+        lambda rows: _ends(rows, C.STATUS_ORDER, ["receiver", "version", "platform"], falls="senders_messages"),
+        lambda rows: C.runs_of(C.status_runs(rows))),
+    "receiver_position": ChangeLog(
+        "positions", C.station_position_rows, lambda rows: _ends(rows, C.POSITION_ORDER, ["altitude", "lon", "lat"]),
+        lambda rows: C.position_changes(rows).where("_p1 is null or event <> 0")),
+    "sender_config": ChangeLog(
+        "positions", C.config_rows, _config_ends, lambda rows: C.config_changes(C.fill_versions(rows)).where("_emit")),
+}
+
+
+def update_log(batch: DataFrame, batch_id: int, log: ChangeLog, path: str) -> None:
+    """Stores one micro-batch's rows and sums up the station days that they touch."""
+    new = materialize(log.rows(batch).withColumn("day", F.to_date("ts")))
+    days = [r.day for r in new.select("day").distinct().collect()]
+    if not days:
+        return
+    write_batch(new, f"{path}/rows", batch_id, ["day"])
+    stored, rows = read_batches(batch.sparkSession, f"{path}/rows", before=batch_id), new
+    if stored is not None:
+        earlier = stored.where(F.col("day").isin(days)).join(new.select(*SLICE).distinct(), SLICE, "left_semi")
+        rows = new.unionByName(earlier.select(*new.columns)).distinct()
+    write_batch(log.ends(rows), f"{path}/ends", batch_id, ["day"])
 
 
 def stream_change_events(spark: SparkSession, positions_source: str, statuses_source: str, store: str,
                          checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Runs the three change logs over the files now in the sources; returns (kind, src_call, ts, event)."""
-    jobs = [
-        (statuses_source, "statuses", _status_trigger, "status"),
-        (positions_source, "positions", _position_trigger, "position"),
-        (positions_source, "positions", _config_trigger, "config"),
-    ]
+    """Adds the messages now in the sources to the three change logs; returns (kind, src_call, ts, event)."""
+    sources, running = {"positions": positions_source, "statuses": statuses_source}, []
     # The three logs are independent streams: run them side by side.
-    running = []
-    for source, kind, trigger, name in jobs:
-        stream = read_messages(spark, source, kind, True, max_files_per_trigger)
-        running.append(stream.writeStream.foreachBatch(lambda b, i, trigger=trigger: trigger(b, i, store))
-                       .option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start())
-    for q in running:
-        q.awaitTermination()
+    for kind, log in LOGS.items():
+        stream = read_messages(spark, sources[log.messages], log.messages, True, max_files_per_trigger)
+        running.append(stream.writeStream.foreachBatch(
+            lambda batch, i, log=log, path=f"{store}/{kind}": update_log(batch, i, log, path))
+            .option("checkpointLocation", f"{checkpoint}/{kind}").trigger(availableNow=True).start())
+    for query in running:
+        query.awaitTermination()
     return stored_change_events(spark, store)
 
 
 def stored_change_events(spark: SparkSession, store: str) -> DataFrame:
-    """The three logs resolved: newest output per (src_call, ts)."""
-    logs = [("receiver_status", "receiver_status"), ("receiver_position", "receiver_position"),
-            ("sender_config", "sender_config")]
-    parts = []
-    for kind, name in logs:
-        rows = read_batches(spark, f"{store}/{name}")
-        if rows is None:
-            continue
-        parts.append(latest_per_key(rows, ["src_call", "ts"]).select(F.lit(kind).alias("kind"), "src_call", "ts",
-                                                                     "event"))
+    """The three logs from the newest summary of each station day."""
+    parts = [spark.createDataFrame([], EVENTS)]
+    for kind, log in LOGS.items():
+        ends = read_batches(spark, f"{store}/{kind}/ends")
+        if ends is not None:
+            newest = ends.groupBy(*SLICE).agg(F.max("batch").alias("batch"))
+            events = log.events(ends.join(newest, [*SLICE, "batch"], "left_semi").drop("day", "batch"))
+            parts.append(events.select(F.lit(kind).alias("kind"), "src_call", "ts", "event"))
     return reduce(DataFrame.unionByName, parts)

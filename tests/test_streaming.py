@@ -1,6 +1,8 @@
 """Streaming jobs over ordered micro-batches give the batch results; jobs rerun without change."""
 
+import datetime as dt
 import os
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +17,7 @@ from beaconlake.streaming import changes as stream_changes
 from beaconlake.streaming import logbook as stream_logbook
 from beaconlake.streaming import rollups as stream_rollups
 from tests.compare import assert_same_rows, spark_rows
+from tests.rows import at, fix, positions, statuses
 
 
 def _split(src: str, dst: str, parts: int) -> str:
@@ -61,6 +64,38 @@ def test_stream_change_events_equal_batch(spark, split, sf0001, tmp_path):
     _same(got, want)
 
 
+def _batch_logs(positions, statuses):
+    parts = {"receiver_status": changes.receiver_status_events(statuses), "receiver_position": changes.receiver_position_events(positions),
+             "sender_config": changes.sender_config_events(positions)}
+    return [(kind, *r) for kind, df in parts.items() for r in spark_rows(df, ["src_call", "ts", "event"])]
+
+
+def test_change_logs_from_rows_in_any_order(spark, tmp_path):
+    # Made-up messages over four days, dealt to triggers at random: values change, glitch and go missing, and rows repeat.
+    choose = random.Random(12)
+    hours = [choose.randrange(96 * 12) / 12 for _ in range(900)]
+    fixes, beacons, status = [], [], []
+    for h in hours:
+        day, call = int(h // 24), f"FLR0000{choose.randint(1, 3):02d}"
+        fixes.append(fix(call, 3600 * h, 50, 9.0, 47.0, address=choose.choice([1] * 20 + [2, None]), address_type=choose.choice([2] * 9 + [None]) if call[-1] == "3" else 2,
+                         aircraft_type=1 + (h > 50) + (choose.random() < 0.03), is_stealth=False, is_notrack=choose.random() < 0.2 * (day == 2),
+                         software_version=choose.choice([None] * 5 + [7.0 + day // 2]), hardware_version=choose.choice([None, None, 3]), original_address=choose.choice([None] * 9 + [5])))
+        beacons.append({**fix("Rx1", 3600 * h, None, 9.0 + (h > 70), 47.0, altitude=choose.choice([500] * 30 + [510])), "dst_call": "OGNSDR"})
+        status.append({"src_call": f"Rx{choose.randint(1, 2)}", "ts": at(3600 * h), "version": "v1" if h < 30 else "v2", "platform": "pi",
+                       "receiver": f"GLIDERN{1 + (choose.random() < 0.03)}", "senders_messages": choose.choice([None, 0]) if choose.random() < 0.02 else int(100 * h) % 4000})
+    every = {"positions": positions(spark, fixes + beacons + fixes[:50]), "statuses": statuses(spark, status + status[:50])}
+    for kind, df in every.items():
+        df.orderBy(F.rand(3)).repartition(5).write.parquet(str(tmp_path / kind))
+    run = lambda: stream_changes.stream_change_events(spark, str(tmp_path / "positions"), str(tmp_path / "statuses"), str(tmp_path / "s"), str(tmp_path / "c"), 1)
+    assert_same_rows(spark_rows(run()), _batch_logs(**every))
+    # A later run that brings older messages gives the log of all of them.
+    more = {"positions": positions(spark, [{**f, "ts": f["ts"] - dt.timedelta(hours=30)} for f in fixes[::40]]),
+            "statuses": statuses(spark, [{**s, "ts": s["ts"] - dt.timedelta(hours=30)} for s in status[::40]])}
+    for kind, df in more.items():
+        df.write.mode("append").parquet(str(tmp_path / kind))
+    assert_same_rows(spark_rows(run()), _batch_logs(**{kind: df.union(more[kind]) for kind, df in every.items()}))
+
+
 def test_stream_logbook_covers_batch_detection(spark, split, sf0001, tmp_path):
     t = Tables(spark, sf0001)
     got = {(r[0], r[1]): r[2] for r in stream_logbook.stream_logbook(
