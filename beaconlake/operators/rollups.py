@@ -119,8 +119,16 @@ def positions_sender_1d(p5m: DataFrame) -> DataFrame:
 
 def positions_receiver_1d(positions: DataFrame) -> DataFrame:
     """Daily rollup of stations' own OGNSDR beacons with first-versus-last change flags."""
-    rows = positions.filter(P.stable() & (F.col("dst_call") == "OGNSDR"))
-    groups = _five_minute_groups(rows, with_first=True)
+    return station_positions_1d(station_positions_5m(positions))
+
+
+def station_positions_5m(positions: DataFrame) -> DataFrame:
+    """Stations' own OGNSDR beacons by five minutes, with the first and last place of each group."""
+    return _five_minute_groups(positions.filter(P.stable() & (F.col("dst_call") == "OGNSDR")), with_first=True)
+
+
+def station_positions_1d(groups: DataFrame) -> DataFrame:
+    """:func:`positions_receiver_1d` from :func:`station_positions_5m`."""
     return (
         groups.groupBy(bucket("1 day").alias("day"), "src_call", "receiver")
         .agg(

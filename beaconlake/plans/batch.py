@@ -497,6 +497,14 @@ def assign_timezone(spark, folder):
     return spatial.assign_timezone(airports_of(t), loaders.load_country_shapes(zones, "tzid"))
 
 
+def enrich_service_logs(spark, folder):
+    """Typed rows of the web access log and the database log; ``source`` tells which."""
+    lines = _t(spark, folder).service_log_lines
+    access, database = (files.enrich_service_logs(lines.where(F.col("source") == kind), kind).withColumn("source", F.lit(kind))
+                        for kind in ("access", "database"))
+    return access.unionByName(database, allowMissingColumns=True)
+
+
 def off_field_landings(spark, folder):
     t = _t(spark, folder)
     return flights.off_field_landings(flights.detect_takeoffs(t.positions), airports_of(t), terrain_of(t),

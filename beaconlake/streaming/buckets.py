@@ -58,6 +58,13 @@ POSITION_BUCKETS = {
          **_each("min", "distance_min", "altitude_min", "normalized_quality_min"),
          **_each("max", "distance_max", "altitude_max", "normalized_quality_max")},
         [*_FIX, "original_address", "location", "altitude"]),
+    "station_positions_5m": Buckets(
+        rollups.station_positions_5m, ["ts", *rollups.POSITION_KEYS],
+        {**SPAN, **_latest("ts_last", "lon", "lat", "altitude"),
+         **{name: f"min_by({name}, ts_first)" for name in ("lon_first", "lat_first", "altitude_first")},
+         **_each("min", "distance_min", "altitude_min", "normalized_quality_min"),
+         **_each("max", "distance_max", "altitude_max", "normalized_quality_max")},
+        [*_FIX, "original_address", "location", "altitude"]),
     "radial_15m": Buckets(rollups.radial_15m, SECTOR_KEYS, SECTOR, [*_FIX, "bearing"]),
     "relative_bearing_15m": Buckets(rollups.relative_bearing_15m, SECTOR_KEYS, SECTOR, [*_FIX, "bearing", "course"]),
     "statistics_dst_call_15m": Buckets(rollups.statistics_dst_call_15m, ["ts", "dst_call", "receiver"],
@@ -121,8 +128,10 @@ def stored_buckets(messages: DataFrame, name: str, buckets: Buckets, store: str)
 def reception_rollups(messages: DataFrame, store: str) -> dict[str, DataFrame]:
     """All reception rollups from the stored buckets of the position stream."""
     kept = {name: stored_buckets(messages, name, b, store) for name, b in POSITION_BUCKETS.items()}
+    stations = kept.pop("station_positions_5m")
     return {**kept, "statistics_sender_15m": rollups.statistics_sender_15m(kept["positions_5m"]),
             "statistics_receiver_15m": rollups.statistics_receiver_15m(kept["positions_5m"]),
+            "positions_receiver_1d": rollups.station_positions_1d(stations),
             "sender_identity_1d": rollups.sender_identity_1d(kept["sender_identity_15m"])}
 
 
