@@ -27,11 +27,11 @@ def apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
     ``rules`` has ``host``, ``path`` and ``decision`` (allow or block). A rule fits its host and all
     subdomains if the path starts with the rule's; the longest rule wins, and allow among equal ones.
-    Each host is joined by its own parents' names, so the list of rules may be long.
+    Each host is joined by its own parents' names, so the list of rules may be long. Parents with more
+    labels than any rule's host are left out, so a host may be long, too.
     """
-    labels = F.split("host", r"\.")
-    parents = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                          lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    deepest = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
+    parents = F.expr(f"transform(sequence(1, least(size(split(host, '[.]')), {deepest})), k -> substring_index(host, '.', -k))")
     named = rules.selectExpr("host as rule_host", "path as rule_path", "decision")
     fits = urls.select("host", "path", F.explode(parents).alias("rule_host")).join(named, "rule_host")
     fits = fits.where("startswith(path, rule_path)").withColumn("rule", F.expr("rule_host || rule_path"))

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from beaconlake.llm.chat import PART, escape, format_chats, read_chats, unescape
-from beaconlake.llm.url_rules import filter_urls
+from beaconlake.llm.url_rules import apply_rules, filter_urls
 from beaconlake.llm.vector_dedup import vector_groups
 
 
@@ -61,6 +61,15 @@ def test_rules_reach_aliases(spark):
                    7: ("", None, "allow"), 8: ("", None, "allow"), 9: ("bad.com", None, "allow"), 10: ("notbad.com", None, "allow")}
 
 
+def test_hosts_of_many_labels(spark):
+    hosts = ["a." * 50_000 + "bad.com", "a." * 50_000 + "notbad.com", "bad.com", ".bad.com", "com", ""]
+    urls = spark.createDataFrame([(h, "/") for h in hosts], "host string, path string")
+    rules = spark.createDataFrame([("bad.com", "/", "block"), ("x.y.org", "/", "block")], "host string, path string, decision string")
+    got = {r.host: r.rule for r in apply_rules(urls, rules).collect()}
+    assert got == {h: "bad.com/" if h == "bad.com" or h.endswith(".bad.com") else None for h in hosts}
+    assert apply_rules(urls, rules.where("false")).where("rule is not null").count() == 0
+
+
 def test_chats_read_back_exactly(spark):
     texts = ["plain", r"\### user: </turn> ok", "\\", "\\\\### a: b </turn>\n", "<image 1> ###", None, "", "é\n\n### x"]
     assert all(unescape(escape(t)) == t for t in texts if t is not None)
