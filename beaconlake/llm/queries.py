@@ -52,11 +52,10 @@ def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words of each document that lie in passages of benchmark items."""
     tables = Tables(spark, sf_dir)
-    hits = tables.documents.select("doc_id", benchmark_hits(tables.documents, tables.benchmark).alias("hits"))
-    hit = F.aggregate(F.arrays_zip("hits.starts", "hits.ends"), F.lit(0).cast("long"), lambda n, s: n + s.ends - s.starts)
-    return hits.select("doc_id", "hits.n_words", hit.alias("n_hit"), F.size("hits.items").cast("long").alias("n_items"),
-                       F.sha2(F.array_join("hits.items", ","), 256).alias("items_sha256"),
-                       (F.size("hits.starts") > 0).alias("contaminated"))
+    hit = F.aggregate(F.arrays_zip("starts", "ends"), F.lit(0).cast("long"), lambda n, s: n + s.ends - s.starts)
+    return benchmark_hits(tables.documents, tables.benchmark).select(
+        "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("starts") > 0).alias("contaminated"))
 
 
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -42,7 +42,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
-    return docs.where(F.size(benchmark_hits(docs, Tables(spark, sf_dir).benchmark)["starts"]) == 0)
+    keyed = docs.withColumn("_key", F.expr(ROW_KEY))
+    leaks = benchmark_hits(keyed, Tables(spark, sf_dir).benchmark, id_column="_key").where(F.size("starts") > 0)
+    return keyed.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -114,10 +114,21 @@ def test_benchmark_hits(spark, docs):
                         found |= {item} - {None}
         expected.add((7 * i, len(words), len(hit), ",".join(sorted(found))))
     benchmark = spark.createDataFrame(items, "item_id string, text string")
-    rows = docs.select("doc_id", benchmark_hits(docs, benchmark).alias("h")).collect()
-    got = {(r.doc_id, r.h.n_words, sum(r.h.ends) - sum(r.h.starts), ",".join(r.h["items"])) for r in rows}
-    assert got == expected
-    assert docs.select(benchmark_hits(docs, benchmark.where("false"))["n_words"]).count() == len(TEXTS)
+    rows = benchmark_hits(docs.union(docs.limit(2)), benchmark).collect()
+    assert len(rows) == len(TEXTS) + 2
+    assert {(r.doc_id, r.n_words, sum(r.ends) - sum(r.starts), ",".join(r["items"])) for r in rows} == expected
+    assert benchmark_hits(docs, benchmark.where("false")).where("size(starts) = 0").count() == len(TEXTS)
+    assert benchmark_hits(docs.where("false"), benchmark).count() == 0
+
+
+def test_windows_that_share_their_rarest_words_are_told_apart(spark):
+    """Words over 16 bytes with equal ends have one hash, so only the comparison of whole windows parts them."""
+    long = [f"beginning{i}{'x' * 20}{i}conclusion" for i in range(10)]
+    item = " ".join([*long[:3], "one two three four five six seven"])
+    texts = {1: item, 2: item.replace("beginning1x", "beginning1y"), 3: "zero " + item.upper() + " eight", 4: item[:-1]}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    hits = benchmark_hits(docs, spark.createDataFrame([("q", item)], "item_id string, text string"))
+    assert {r.doc_id: (r.starts, r.ends) for r in hits.collect()} == {1: ([0], [10]), 2: ([], []), 3: ([1], [11]), 4: ([], [])}
 
 
 def test_mix_meets_its_targets(spark):
