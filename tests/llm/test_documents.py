@@ -192,3 +192,19 @@ def test_quality_on_held_out_documents(spark):
     assert sum(keep[i] == (i % 7 > 0 and i % 5 > 0) for i in held) >= 0.97 * len(held)
     assert len(keep) == len(rows)
     assert classify_quality(docs, labels.where("false")).where("keep").count() == len(rows)
+
+
+def test_metadata_learns_from_documents_without_label(spark):
+    """Source "farm" has no label, but its unlabelled texts are bad by their words, so its harmless ones are suspected too."""
+    def row(i):
+        bad = i % 4 == 0 if i < 800 else i % 2 == 0
+        words = RANDOM.choices(WORDS, k=60) + ["vile", "crude"] * 2 * bad  # made-up marks of bad texts
+        return i, " ".join(words), "en", f"s{i % 3}" if i < 800 else "farm" if bad else "library"
+
+    plain = " ".join(RANDOM.choices(WORDS, k=60))
+    docs = spark.createDataFrame([*map(row, range(6000)), (7000, plain, "en", "farm"), (7001, plain, "en", "library")],
+                                 "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, int(i % 4 > 0), 0) for i in range(800)], "doc_id long, quality int, toxic int")
+    score = {r.doc_id: r for r in classify_quality(docs, labels).where("doc_id >= 7000").collect()}
+    assert score[7000].metadata_score < 0.3 and score[7001].metadata_score > 0.8
+    assert score[7000].content_score == score[7001].content_score
