@@ -19,6 +19,7 @@ VOCABULARY = 256
 SIGNIFICANT = 15.0  # chi-square of the words that the content view may use
 LAYOUT = 10  # figures on the make-up of a text
 SLOTS = (32, 160, 32)  # features for languages and sources, by hash, and for length classes
+PENALTY = 0.1  # on the squared weights
 ROUNDS, STEPS = 3, 2  # rounds of co-training, and steps of the fit in each
 CONFIDENT = 3.5  # log-odds from which a view labels a document for the other (97 %)
 EVIDENCE = 1.0  # by how much these must differ from the log-odds of any document
@@ -44,11 +45,11 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _ridge(size: int, penalty: float = 1.0) -> np.ndarray:
+def _ridge(size: int, penalty: float = PENALTY) -> np.ndarray:
     return np.append(np.full(size - 1, penalty), 1e-6)
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 12) -> np.ndarray:
+def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = PENALTY, steps: int = 12) -> np.ndarray:
     """Weights of a logistic regression by Newton's method; the last column of ``x`` is constant."""
     w, ridge = np.zeros(x.shape[1]), _ridge(x.shape[1], penalty)
     for _ in range(steps):
@@ -219,7 +220,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     views = _views(rows, len(model.vocabulary))
     model.content, model.metadata = co_train([x[~held] for x in views], y[~held], others, len(model.vocabulary))
     scores = np.column_stack([x[held] @ w for x, w in zip(views, (model.content, model.metadata), strict=True)] + [np.ones(held.sum())])
-    model.combine = fit_logistic(scores, y[held], 0.1)
+    model.combine = fit_logistic(scores, y[held])
     return model
 
 
