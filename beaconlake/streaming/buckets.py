@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from beaconlake.operators import rollups
 from beaconlake.session import materialize
 from beaconlake.sources.messages import read_messages
-from beaconlake.streaming.store import latest_per_key, read_batches, write_batch
+from beaconlake.streaming.store import FOLD_AFTER, fold_batches, latest_per_key, read_batches, write_batch
 
 
 @dataclass(frozen=True)
@@ -105,8 +105,11 @@ def update_buckets(batch: DataFrame, batch_id: int, buckets: Buckets, path: str)
 
 
 def stream_buckets(spark: SparkSession, source: str, kind: str, rollups_: dict[str, Buckets], store: str, checkpoint: str,
-                   max_files_per_trigger: int | None = None) -> None:
-    """Merges the messages now in ``source`` that earlier runs haven't seen; each rollup is a query of its own."""
+                   max_files_per_trigger: int | None = None, fold_after: int = FOLD_AFTER) -> None:
+    """Merges the messages now in ``source`` that earlier runs haven't seen; each rollup is a query of its own.
+
+    Ends by folding the stored batches where more than ``fold_after`` have gathered.
+    """
     running = []
     for name, buckets in rollups_.items():
         rows = read_messages(spark, source, kind, True, max_files_per_trigger).select(*buckets.reads)
@@ -115,6 +118,8 @@ def stream_buckets(spark: SparkSession, source: str, kind: str, rollups_: dict[s
             .option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start())
     for query in running:
         query.awaitTermination()
+    for name, buckets in rollups_.items():
+        fold_batches(spark, f"{store}/{name}", buckets.keys, ["day"], fold_after)
 
 
 def stored_buckets(messages: DataFrame, name: str, buckets: Buckets, store: str) -> DataFrame:

@@ -20,7 +20,7 @@ from beaconlake.operators import changes as C
 from beaconlake.operators.sequence import neighbours
 from beaconlake.session import materialize
 from beaconlake.sources.messages import read_messages
-from beaconlake.streaming.store import read_batches, write_batch
+from beaconlake.streaming.store import FOLD_AFTER, fold_batches, read_batches, write_batch
 
 SLICE = ["src_call", "day"]
 EVENTS = "kind string, src_call string, ts timestamp, event smallint"
@@ -90,8 +90,11 @@ def update_log(batch: DataFrame, batch_id: int, log: ChangeLog, path: str) -> No
 
 
 def stream_change_events(spark: SparkSession, positions_source: str, statuses_source: str, store: str,
-                         checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Adds the messages now in the sources to the three change logs; returns (kind, src_call, ts, event)."""
+                         checkpoint: str, max_files_per_trigger: int | None = None, fold_after: int = FOLD_AFTER) -> DataFrame:
+    """Adds the messages now in the sources to the three change logs; returns (kind, src_call, ts, event).
+
+    Old summaries of station days are folded where more than ``fold_after`` batches have gathered.
+    """
     sources, running = {"positions": positions_source, "statuses": statuses_source}, []
     # The three logs are independent streams: run them side by side.
     for kind, log in LOGS.items():
@@ -101,6 +104,8 @@ def stream_change_events(spark: SparkSession, positions_source: str, statuses_so
             .option("checkpointLocation", f"{checkpoint}/{kind}").trigger(availableNow=True).start())
     for query in running:
         query.awaitTermination()
+    for kind in LOGS:
+        fold_batches(spark, f"{store}/{kind}/ends", SLICE, ["day"], fold_after)
     return stored_change_events(spark, store)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from beaconlake.functions import predicates as P
 from beaconlake.operators import rollups
 from beaconlake.sources.messages import read_messages
-from beaconlake.streaming.store import latest_per_key, read_batches, write_batch
+from beaconlake.streaming.store import FOLD_AFTER, fold_batches, latest_per_key, read_batches, write_batch
 
 # Look-back (watermark delay) of each rollup grain.
 LATENESS = {"5 minutes": "1 hour", "15 minutes": "2 hours", "1 hour": "8 hours", "1 day": "8 days"}
@@ -59,8 +59,9 @@ def _aggregations(stream: DataFrame) -> dict[str, DataFrame]:
 
 
 def stream_rollups(spark: SparkSession, source: str, store: str, checkpoint: str,
-                   max_files_per_trigger: int | None = None, names: list[str] | None = None) -> None:
-    """Runs the streaming rollups over the files now in ``source`` (available-now trigger)."""
+                   max_files_per_trigger: int | None = None, names: list[str] | None = None,
+                   fold_after: int = FOLD_AFTER) -> None:
+    """Runs the streaming rollups over the files now in ``source`` (available-now trigger), then folds old batches."""
     running = []
     for name, agg in _aggregations(read_messages(spark, source, "positions", True, max_files_per_trigger)).items():
         if names is not None and name not in names:
@@ -72,6 +73,8 @@ def stream_rollups(spark: SparkSession, source: str, store: str, checkpoint: str
     # The rollups are independent streaming queries over the same source: run them side by side.
     for query in running:
         query.awaitTermination()
+    for name in names or KEYS:
+        fold_batches(spark, f"{store}/{name}", KEYS[name], after=fold_after)
 
 
 def stored_rollup(spark: SparkSession, store: str, name: str) -> DataFrame | None:

@@ -86,7 +86,8 @@ def test_change_logs_from_rows_in_any_order(spark, tmp_path):
     every = {"positions": positions(spark, fixes + beacons + fixes[:50]), "statuses": statuses(spark, status + status[:50])}
     for kind, df in every.items():
         df.orderBy(F.rand(3)).repartition(5).write.parquet(str(tmp_path / kind))
-    run = lambda: stream_changes.stream_change_events(spark, str(tmp_path / "positions"), str(tmp_path / "statuses"), str(tmp_path / "s"), str(tmp_path / "c"), 1)
+    run = lambda: stream_changes.stream_change_events(
+        spark, str(tmp_path / "positions"), str(tmp_path / "statuses"), str(tmp_path / "s"), str(tmp_path / "c"), 1, fold_after=2)
     assert_same_rows(spark_rows(run()), _batch_logs(**every))
     # A later run that brings older messages gives the log of all of them.
     more = {"positions": positions(spark, [{**f, "ts": f["ts"] - dt.timedelta(hours=30)} for f in fixes[::40]]),
@@ -138,7 +139,7 @@ def test_merged_buckets_equal_the_batch_rollups_in_any_order_and_after_a_restart
     rows = spark.read.parquet(os.path.join(data_root, "sf0.001", f"{kind}.parquet")).withColumn("half", F.expr("pmod(hash(ts), 2)"))
     for half in (0, 1):
         rows.where(f"half = {half}").drop("half").repartition(3, "ts").write.mode("append").parquet(source)
-        buckets.stream_buckets(spark, source, kind, states, store, str(tmp_path / "checkpoint"), max_files_per_trigger=2)
+        buckets.stream_buckets(spark, source, kind, states, store, str(tmp_path / "checkpoint"), max_files_per_trigger=2, fold_after=half)
     for name, kept in read(rows, store).items():
         batch_rows = getattr(batch, name)(spark, os.path.join(data_root, "sf0.001"))
         got = kept.select(*batch_rows.columns)
