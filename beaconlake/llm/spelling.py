@@ -81,13 +81,17 @@ def _keys(words: DataFrame, symbols: int, near: bool, name: str = "word") -> Dat
 
 
 def _near_words(words: DataFrame, symbols: int) -> DataFrame:
-    """(word, other, other_n) for all pairs of words that are one edit apart, in both directions."""
+    """(word, other, other_n) for all pairs of words that are one edit apart, in both directions.
+
+    Spark takes the keys for as small as the file of words they are made from, though there are about a
+    hundred for each word. Merge joins keep it from sending them all through the driver.
+    """
     other = _keys(words, symbols, near=False).withColumnRenamed("word", "other").join(
-        words.select(F.col("word").alias("other"), F.col("n").alias("other_n")), "other")
+        words.select(F.col("word").alias("other"), F.col("n").alias("other_n")).hint("merge"), "other")
     is_long = F.length("word") > LONG_WORD
-    short = _keys(words.where(~is_long), symbols, near=True).join(other, "key")
+    short = _keys(words.where(~is_long), symbols, near=True).hint("merge").join(other, "key")
     long = words.where(is_long).select("word", F.sha2("word", 256).alias("digest"))
-    long = _keys(long, symbols, near=True, name="digest").join(other, "key").join(long, "digest")
+    long = _keys(long, symbols, near=True, name="digest").hint("merge").join(other, "key").join(long.hint("merge"), "digest")
     columns = "word", "other", "other_n"
     return short.select(*columns).union(long.select(*columns)).where(F.levenshtein("word", "other", 1) == 1)
 
@@ -100,7 +104,7 @@ def _follow(forms: DataFrame) -> DataFrame:
     roots = stored(forms.select("word", F.col("form").alias("root")), "roots")
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        roots = stored(roots.join(further, "root", "left")
+        roots = stored(roots.join(further.hint("merge"), "root", "left")
                        .select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
         if roots.where("moved").isEmpty():
             return roots.select("word", "root")
@@ -130,5 +134,5 @@ def spelling_variants(words: DataFrame, ratio: float = 5, symbols: int = SYMBOLS
     judged = stored(judged.select("word", "n", "n_near", F.when(common, F.col("best")).alias("form"),
                                   F.when(common, F.col("best_n")).alias("form_n")), "forms")
     roots = _follow(judged.where("form is not null"))
-    return judged.join(roots, "word", "left").select(
+    return judged.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -95,6 +95,19 @@ def test_spelling_variants(spark):
         spelling_variants(spark.createDataFrame(rows, "word string, n long, key int"), ratio=1)
 
 
+def test_spelling_variants_send_no_keys_through_the_driver(spark):
+    choose = random.Random(9)
+    words = {"".join(choose.choices("abcdefghijklmnopqrstuvwxyz", k=12)): 5 for _ in range(30_000)} | {"neighbour": 90, "neighbor": 7}
+    limit = "spark.sql.maxBroadcastTableSize"
+    spark.conf.set(limit, "100m")  # the words take less, the strings within one edit of them more
+    try:
+        rows = spelling_variants(spark.createDataFrame(list(words.items()), "word string, n long")).collect()
+    finally:
+        spark.conf.unset(limit)
+    assert len(rows) == len(words)
+    assert [(r.word, r.form) for r in rows if r.form] == [("neighbor", "neighbour")]
+
+
 def test_count_words(spark):
     texts = ["Straße ÉCOLE école, abcdefg-ABCDEFG1abcdefg", "École Straße straße", None, "", "z" * 200_000] * 3
     counts = Counter(re.sub("[A-Z]", lambda m: m[0].lower(), w) for t in texts for w in re.findall("[A-Za-zÀ-ÿ]{6,}", t or ""))
